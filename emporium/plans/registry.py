@@ -324,3 +324,29 @@ def review_score_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def review_response_times(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.review_response_times(session_warehouse(spark, raw_dir).table("fact_reviews"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_orders(spark: SparkSession, raw_dir: str):
+    from emporium.session import fresh_folder
+    from emporium.streaming.orders import run_order_stream
+
+    wh = session_warehouse(spark, raw_dir)
+    root = fresh_folder(spark, "order-stream")
+    # A one-character class turns the export's file name into a glob, which the
+    # streaming file source accepts where it rejects a plain file path.
+    source = f"{raw_dir.rstrip('/')}/raw_order[s].parquet"
+    return run_order_stream(wh, source, root, f"{root}/_checkpoint")
+
+
+def orders_incremental_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream_orders(spark, raw_dir).store.staging()
+
+
+def monthly_revenue_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream_orders(spark, raw_dir).monthly_revenue()
+
+
+def delivery_performance_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stream_orders(spark, raw_dir).delivery_performance()
