@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium import schemas as S
+from emporium.functions.scalars import convert
 from emporium.operators.aggregates import union_all
 from emporium.operators.dedup import first_per_key, last_per_key
 from emporium.plans.staging import clean_orders, typed
-from emporium.sources.exports import ORDER
+from emporium.sources.exports import ORDER, SOURCE_FILE
 
 # Warehouse table -> (export, natural key in the table, natural key in the export, steps).
 LINEAGE = {
@@ -39,7 +40,7 @@ SURROGATE = {"dim_customers": "customer_key", "dim_products": "product_key", "di
 
 def first_positions(raw: DataFrame, spec: S.TableSpec, key: list[str]) -> DataFrame:
     """Per key of the export: the file position of its first row and how many rows carry it."""
-    rows = typed(raw, spec).select(*key, ORDER)
+    rows = raw.select(*[convert(F.col(k), spec.column(k)).alias(k) for k in key], ORDER, SOURCE_FILE)
     return first_per_key(rows, key, keep_order=True, count_as="raw_rows")
 
 
@@ -55,7 +56,8 @@ def record_lineage(tables: dict[str, DataFrame], raws: dict[S.TableSpec, DataFra
     parts = []
     for name, (spec, key, raw_key, steps) in LINEAGE.items():
         positions = first_positions(raws[spec], spec, raw_key)
-        positions = positions.select(*[F.col(r).alias(k) for r, k in zip(raw_key, key)], ORDER, "raw_rows")
+        positions = positions.select(*[F.col(r).alias(k) for r, k in zip(raw_key, key)], ORDER, SOURCE_FILE,
+                                     "raw_rows")
         table = tables[name].select(SURROGATE[name], *key)
         joined = table.join(positions, key, "left")
         parts.append(joined.select(
@@ -63,7 +65,7 @@ def record_lineage(tables: dict[str, DataFrame], raws: dict[S.TableSpec, DataFra
             F.col(SURROGATE[name]).alias("row_key"),
             F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("natural_key"),
             F.lit(spec.raw_name).alias("raw_table"),
-            F.col(f"{ORDER}.file").alias("raw_file"),
+            F.col(SOURCE_FILE).alias("raw_file"),
             F.col(f"{ORDER}.row").alias("raw_row"),
             F.col("raw_rows"),
             F.lit(f"{steps} > {name}").alias("load_step")))

@@ -15,7 +15,8 @@ every row again).  Dimensions and facts are replaced in full.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ from emporium.session import fresh_folder
 from emporium.sources.exports import read_export
 
 
+def run_concurrently(tasks: Iterable[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Run independent Spark actions from several driver threads.
+
+    Spark schedules jobs from different threads side by side, so small table
+    writes overlap instead of leaving executors idle between them.  The first
+    failure is re-raised after every task has finished.
+    """
+    tasks = list(tasks)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 class Warehouse:
     """Tables under ``root``, loaded from the exports in ``raw_dir``."""
 
@@ -182,14 +196,18 @@ class Warehouse:
     # ------------------------------------------------------------ whole layers
 
     def load_all_staging(self) -> None:
-        for spec in S.ALL_TABLES:
-            self.load_staging(spec)
-            self._built.add(spec.staging_name)
+        """Load the nine exports into staging; the loads are independent and run side by side."""
+        run_concurrently([lambda spec=spec: self.load_staging(spec) for spec in S.ALL_TABLES])
+        self._built.update(S.STAGING_NAMES)
 
     def rebuild_model(self) -> None:
-        """Replace all dimensions and facts from stored staging, then republish the views."""
-        for name in S.DIMENSION_NAMES + S.FACT_NAMES:
-            self.build(name)
+        """Replace all dimensions, then all facts, from stored staging; then republish the views.
+
+        Dimensions depend only on staging and facts only on staging and
+        dimensions, so each layer's tables are built side by side.
+        """
+        run_concurrently([lambda name=name: self.build(name) for name in S.DIMENSION_NAMES])
+        run_concurrently([lambda name=name: self.build(name) for name in S.FACT_NAMES])
         self.views.clear()
         for name in S.VIEW_NAMES:
             self.view(name)

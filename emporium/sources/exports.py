@@ -5,12 +5,19 @@ position and are read as text; typing happens later, leniently.  Besides the
 data, every row carries ``_order``, a sortable struct that reproduces the order
 in which the rows appear in the export:
 
-    (position of the path in the list, file path, block start, row in block)
+    (position of the path in the list, rank of the file, block start, row in block)
 
 For Parquet the row comes from ``_metadata.row_index``; CSV has no row index,
 so the split's start offset plus ``monotonically_increasing_id()`` (which rises
 within one split) gives the same order.  Capturing the order on the scan keeps
 "the first row wins" deterministic however the file is split into tasks.
+
+Files are ordered by path.  A path that names a single file needs no ranking;
+otherwise each file's rank comes from a small table with one row per file,
+joined by broadcast.  Its size is bounded by the file listing that Spark
+already holds on the driver, and it keeps a short int instead of a path string
+in every row that the de-duplication shuffles.  The path itself stays available
+as ``_src_file`` for lineage; column pruning drops it everywhere else.
 """
 
 from __future__ import annotations
@@ -18,12 +25,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.schemas import TableSpec
 
 ORDER = "_order"
+SOURCE_FILE = "_src_file"
+
+
+def _with_order(df: DataFrame, spec: TableSpec, position: int, block, row) -> DataFrame:
+    """Add ``_order`` (and ``_src_file``) to one path's rows; ``block`` and ``row`` are columns."""
+    located = df.select(*spec.column_names, F.col("_metadata.file_path").alias(SOURCE_FILE),
+                        block.alias("_block"), row.alias("_row"))
+    if len(df.inputFiles()) <= 1:
+        ranked = located.withColumn("_file_rank", F.lit(0))
+    else:
+        files = located.select(SOURCE_FILE).distinct()
+        ranks = files.select(SOURCE_FILE, F.row_number().over(Window.orderBy(SOURCE_FILE)).alias("_file_rank"))
+        ranked = located.join(F.broadcast(ranks), SOURCE_FILE)
+    order = F.struct(F.lit(position).alias("part"), F.col("_file_rank").alias("file"),
+                     F.col("_block").alias("block"), F.col("_row").alias("row"))
+    return ranked.select(*spec.column_names, order.alias(ORDER), SOURCE_FILE)
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -35,14 +58,7 @@ def read_parquet_export(spark: SparkSession, paths: str | Sequence[str], spec: T
     parts = []
     for position, path in enumerate(_as_list(paths)):
         df = spark.read.schema(spec.raw_schema).parquet(path)
-        parts.append(df.select(
-            *spec.column_names,
-            F.struct(
-                F.lit(position).alias("part"),
-                F.col("_metadata.file_path").alias("file"),
-                F.lit(0).cast("long").alias("block"),
-                F.col("_metadata.row_index").alias("row"),
-            ).alias(ORDER)))
+        parts.append(_with_order(df, spec, position, F.lit(0).cast("long"), F.col("_metadata.row_index")))
     return reduce(DataFrame.unionAll, parts)
 
 
@@ -64,14 +80,8 @@ def read_csv_export(spark: SparkSession, paths: str | Sequence[str], spec: Table
               .option("multiLine", multiline)
               .option("mode", "PERMISSIVE")
               .csv(path))
-        parts.append(df.select(
-            *spec.column_names,
-            F.struct(
-                F.lit(position).alias("part"),
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("row"),
-            ).alias(ORDER)))
+        parts.append(_with_order(df, spec, position, F.col("_metadata.file_block_start"),
+                                 F.monotonically_increasing_id()))
     return reduce(DataFrame.unionAll, parts)
 
 
