@@ -3,23 +3,55 @@
 A written table cuts lineage: what follows reads stable files instead of
 recomputing (and possibly re-sampling) the plan that produced them, and it
 survives the loss of the executors that computed it.
+
+Intermediate folders are scratch: once the table built from one has been
+stored, :func:`release` deletes it.  Only folders written by
+:func:`materialize` in this process are ever deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
 
 from emporium.session import fresh_folder
 
+_SCRATCH: set[str] = set()
+_LOCK = threading.Lock()
+
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the shared folder and read it back."""
     spark = df.sparkSession
     folder = fresh_folder(spark, label)
     df.write.mode("errorifexists").parquet(folder)
+    with _LOCK:
+        _SCRATCH.add(folder)
     return spark.read.parquet(folder)
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(jvm_path, True)
+
+
+def release(df: DataFrame) -> None:
+    """Delete the scratch folders that ``df`` reads; call once its result is stored."""
+    files = df.inputFiles()
+    with _LOCK:
+        mine = [f for f in _SCRATCH if any(f"/{f.rsplit('/', 1)[-1]}/" in path for path in files)]
+        for folder in mine:
+            _SCRATCH.discard(folder)
+    for folder in mine:
+        _delete(df.sparkSession, folder)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a warehouse table as Parquet (``overwrite`` replaces it, ``append`` adds files)."""
+    """Write a warehouse table as Parquet (``overwrite`` replaces it, ``append`` adds files).
+
+    Scratch folders the table was computed from are deleted afterwards.
+    """
     df.write.mode(mode).parquet(path)
+    release(df)

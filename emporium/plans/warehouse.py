@@ -110,6 +110,13 @@ class Warehouse:
 
     # ------------------------------------------------------------ staging
 
+    def create_if_absent(self, spec: S.TableSpec) -> DataFrame:
+        """Create the empty, typed staging table of ``spec``; an existing table is left alone."""
+        name = spec.staging_name
+        if not self.exists(name):
+            self.write(self.spark.createDataFrame([], spec.staging_schema), name)
+        return self.read(name)
+
     def load_staging(self, spec: S.TableSpec, raw: DataFrame | None = None) -> DataFrame:
         """Load an export into its staging table without ever truncating it.
 
