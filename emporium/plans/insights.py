@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.scalars import ci_ai, exact_mean
 from emporium.plans.dimensions import category_lookup
-from emporium.plans.reports import _calendar, category_label, is_live
+from emporium.plans.reports import calendar_lookup, category_label, is_live
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps every
 # monthly estimate well inside 5% of the exact count.
@@ -38,7 +38,7 @@ def distinct_buyers_monthly_approx(fact_orders: DataFrame, dim_customers: DataFr
     """
     live = fact_orders.where(is_live(F.col("order_status")))
     joined = (live.join(dim_customers.select("customer_key", "customer_unique_id"), "customer_key")
-              .join(_calendar(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
+              .join(calendar_lookup(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
     return (joined.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("buyers_estimate"))
@@ -81,7 +81,7 @@ def category_monthly_revenue(fact_items: DataFrame, dim_products: DataFrame, fac
                              dim_date: DataFrame) -> DataFrame:
     """Item revenue per English category and purchase month over live orders in the calendar."""
     live = (fact_orders.where(is_live(F.col("order_status"))).select("order_id", "purchase_date_key")
-            .join(_calendar(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
+            .join(calendar_lookup(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
     items = (fact_items.join(dim_products.select("product_key", "product_category_english"), "product_key")
              .join(live, "order_id")
              .withColumn("category", category_label(F.col("product_category_english"))))

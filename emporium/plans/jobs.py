@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.plans import quality, reports
 from emporium.plans.dimensions import DEFAULT_CALENDAR
-from emporium.plans.warehouse import Warehouse
+from emporium.plans.warehouse import Warehouse, run_concurrently
 
 
 @dataclass
@@ -59,6 +59,11 @@ def full_build(spark: SparkSession, raw_dir: str | None = None, warehouse: Wareh
     wh.load_all_staging()
     wh.rebuild_model()
     result = validate(wh)
-    for sample in result.samples.values():
-        sample.collect()  # five rows each: shown to the operator after the build
-    return result
+    # The report (27 rows) and the samples (five rows each) are computed side by
+    # side; the report is kept as the small local table it is.
+    frames = [result.report, *result.samples.values()]
+    collected = run_concurrently([frame.collect for frame in frames])
+    report = spark.createDataFrame(collected[0], result.report.schema)
+    samples_ = {name: spark.createDataFrame(rows, frame.schema)
+                for (name, frame), rows in zip(result.samples.items(), collected[1:])}
+    return BuildResult(wh, report, samples_)

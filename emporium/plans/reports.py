@@ -28,8 +28,12 @@ def is_live(status: Column) -> Column:
     return status.isNotNull() & ~status.isin(*DEAD_STATUSES)
 
 
-def _calendar(dim_date: DataFrame, *cols: str) -> DataFrame:
-    # The calendar's size is bounded by its date range (see dimensions.MAX_CALENDAR_DAYS).
+def calendar_lookup(dim_date: DataFrame, *cols: str) -> DataFrame:
+    """The calendar's ``date_key`` and ``cols``, marked for broadcast.
+
+    Its size is bounded by the calendar's date range (at most
+    ``dimensions.MAX_CALENDAR_DAYS`` rows), not by the data.
+    """
     return F.broadcast(dim_date.select("date_key", *cols))
 
 
@@ -40,7 +44,7 @@ def _sum_dec(c: Column, precision: int, scale: int = 2) -> Column:
 def monthly_revenue(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue, freight, payments and items of live orders per purchase month."""
     live = fact_orders.where(is_live(F.col("order_status")))
-    joined = live.join(_calendar(dim_date, "year", "month", "month_name"),
+    joined = live.join(calendar_lookup(dim_date, "year", "month", "month_name"),
                        F.col("purchase_date_key") == F.col("date_key"))
     # order_id is the fact's primary key, so counting rows counts distinct orders.
     return (joined.groupBy("year", "month", "month_name").agg(
@@ -63,7 +67,7 @@ def delivery_performance(fact_orders: DataFrame, dim_customers: DataFrame,
     delivered = fact_orders.where(F.col("order_status") == "delivered")
     joined = (delivered.join(dim_customers.select("customer_key", F.col("customer_state").alias("state")),
                              "customer_key")
-              .join(_calendar(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
+              .join(calendar_lookup(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
     return (joined.groupBy("state", "year", "month").agg(*delivery_measures())
             .orderBy("year", "month", "state"))
 
@@ -159,7 +163,7 @@ def customer_segments(fact_orders: DataFrame, dim_customers: DataFrame, dim_date
     live = fact_orders.where(is_live(F.col("order_status")))
     joined = (live.join(dim_customers.select("customer_key", "customer_unique_id", "customer_city",
                                              "customer_state"), "customer_key")
-              .join(_calendar(dim_date, "full_date"), F.col("purchase_date_key") == F.col("date_key")))
+              .join(calendar_lookup(dim_date, "full_date"), F.col("purchase_date_key") == F.col("date_key")))
     grouped = joined.groupBy("customer_unique_id", ci_ai(F.col("customer_city")).alias("_city_ci"),
                              "customer_state").agg(
         F.min("customer_city").alias("customer_city"),

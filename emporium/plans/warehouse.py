@@ -207,14 +207,18 @@ class Warehouse:
         run_concurrently([lambda spec=spec: self.load_staging(spec) for spec in S.ALL_TABLES])
         self._built.update(S.STAGING_NAMES)
 
+    # Tables built from staging alone, then those that also need dimensions.
+    FROM_STAGING = S.DIMENSION_NAMES + ["fact_payments", "fact_reviews"]
+    FROM_DIMENSIONS = ["fact_orders", "fact_order_items"]
+
     def rebuild_model(self) -> None:
-        """Replace all dimensions, then all facts, from stored staging; then republish the views.
+        """Replace all dimensions and facts from stored staging; then republish the views.
 
-        Dimensions depend only on staging and facts only on staging and
-        dimensions, so each layer's tables are built side by side.
+        Dimensions, payments and reviews depend only on staging; orders and
+        items also need dimensions.  Each of the two groups is built side by side.
         """
-        run_concurrently([lambda name=name: self.build(name) for name in S.DIMENSION_NAMES])
-        run_concurrently([lambda name=name: self.build(name) for name in S.FACT_NAMES])
+        run_concurrently([lambda name=name: self.build(name) for name in self.FROM_STAGING])
+        run_concurrently([lambda name=name: self.build(name) for name in self.FROM_DIMENSIONS])
         self.views.clear()
         for name in S.VIEW_NAMES:
             self.view(name)
