@@ -187,5 +187,58 @@ __all__ = [
     "late_delivery_alerts", "distinct_buyers_monthly_approx", "delivery_days_quantiles_approx",
     "seller_delivery_performance", "category_monthly_revenue", "payment_type_mix", "orders_by_zip",
     "orders_without_items", "payment_reconciliation", "untranslated_categories",
-    "review_score_distribution", "review_response_times",
+    "review_score_distribution", "review_response_times", "seller_monthly_revenue",
+    "geolocation_zip_conflicts", "freight_share_by_state",
 ]
+
+
+def seller_monthly_revenue(fact_items: DataFrame, dim_sellers: DataFrame, fact_orders: DataFrame,
+                           dim_date: DataFrame) -> DataFrame:
+    """Item revenue per seller and purchase month over live orders in the calendar.
+
+    Unlike the seller scoreboard, reviews are not joined, so every item counts
+    once: a trend line of what each seller actually sold.
+    """
+    live = (fact_orders.where(is_live(F.col("order_status"))).select("order_id", "purchase_date_key")
+            .join(calendar_lookup(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
+    items = (fact_items.join(dim_sellers.select("seller_key", "seller_id", "seller_state"), "seller_key")
+             .join(live, "order_id"))
+    return (items.groupBy("seller_id", "seller_state", "year", "month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("items"),
+        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+        F.sum("freight_value").cast("decimal(20,2)").alias("freight"))
+        .orderBy("seller_id", "year", "month"))
+
+
+def geolocation_zip_conflicts(geolocation: DataFrame) -> DataFrame:
+    """Zip prefixes whose points disagree on the state or on the city beyond case and accents.
+
+    ``cities`` counts names that differ case- and accent-insensitively;
+    ``city_spellings`` counts exact spellings.  Useful to see where the
+    geography dimension had to pick one name among several.
+    """
+    zip_col = F.col("geolocation_zip_code_prefix")
+    per_zip = geolocation.groupBy(zip_col.alias("zip_code_prefix")).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_distinct("geolocation_state").alias("states"),
+        F.count_distinct(ci_ai(F.col("geolocation_city"))).alias("cities"),
+        F.count_distinct("geolocation_city").alias("city_spellings"))
+    return (per_zip.where((F.col("states") > 1) | (F.col("cities") > 1))
+            .orderBy(F.desc("points"), "zip_code_prefix"))
+
+
+def freight_share_by_state(fact_orders: DataFrame, dim_customers: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Freight as a percentage of item value per customer state and purchase month (live orders)."""
+    live = fact_orders.where(is_live(F.col("order_status")))
+    joined = (live.join(dim_customers.select("customer_key", F.col("customer_state").alias("state")), "customer_key")
+              .join(calendar_lookup(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
+    value = F.sum("total_amount")
+    freight = F.sum("total_freight")
+    share = F.round(F.try_divide(freight.cast("decimal(22,2)") * 100, F.nullif(value, F.lit(0)).cast("decimal(22,2)")), 2)
+    return (joined.groupBy("state", "year", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        value.cast("decimal(22,2)").alias("item_value"),
+        freight.cast("decimal(22,2)").alias("freight"),
+        share.cast("decimal(22,2)").alias("freight_share_pct"))
+        .orderBy("year", "month", "state"))

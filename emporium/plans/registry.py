@@ -326,6 +326,20 @@ def review_response_times(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.review_response_times(session_warehouse(spark, raw_dir).table("fact_reviews"))
 
 
+def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = session_warehouse(spark, raw_dir).table
+    return insights.seller_monthly_revenue(t("fact_order_items"), t("dim_sellers"), t("fact_orders"), t("dim_date"))
+
+
+def geolocation_zip_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.geolocation_zip_conflicts(session_warehouse(spark, raw_dir).staging("stg_geolocation"))
+
+
+def freight_share_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = session_warehouse(spark, raw_dir).table
+    return insights.freight_share_by_state(t("fact_orders"), t("dim_customers"), t("dim_date"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_orders(spark: SparkSession, raw_dir: str):
