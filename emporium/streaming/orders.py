@@ -16,8 +16,14 @@ from slices of earlier batches, so a batch that is re-run after a stop (Spark
 replays it from the checkpoint's offset log) rewrites the same slice: nothing is
 lost or counted twice.  The reports are the partials summed per group, with
 means and percentages derived from the sums -- no month is ever closed, so
-late rows for an old month still land in it.  Work per batch grows with the
-batch, not with the history.
+late rows for an old month still land in it.
+
+Per batch, the conversion, the report partials and the writes grow with the
+batch only.  "Stored keys win" needs the ids already stored: the batch's new
+ids are anti-joined with the ``order_id`` column of the earlier slices (an
+insert-only merge; Spark's runtime Bloom filter trims that side before the
+shuffle).  Report partials hold one row per group and batch, so reading a
+report costs (groups x batches), independent of the order volume.
 """
 
 from __future__ import annotations
