@@ -15,6 +15,7 @@ every row again).  Dimensions and facts are replaced in full.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -59,6 +60,13 @@ class Warehouse:
         self.export_paths = dict(export_paths or {})
         self._built: set[str] = set()
         self.views: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.RLock] = {}
+        self._guard = threading.Lock()
+
+    def _lock(self, name: str) -> threading.RLock:
+        """One lock per table, so a table is never built twice at once by concurrent callers."""
+        with self._guard:
+            return self._locks.setdefault(name, threading.RLock())
 
     @classmethod
     def fresh(cls, spark: SparkSession, raw_dir: str | None = None, **kwargs) -> "Warehouse":
@@ -126,6 +134,10 @@ class Warehouse:
         written to the shared folder before the append, so the table is never
         read and written by the same job.
         """
+        with self._lock(spec.staging_name):
+            return self._load_staging(spec, raw)
+
+    def _load_staging(self, spec: S.TableSpec, raw: DataFrame | None) -> DataFrame:
         raw = raw if raw is not None else self.raw(spec)
         name = spec.staging_name
         if not self.exists(name):
@@ -139,9 +151,11 @@ class Warehouse:
         return self.write(staged, name, mode="append")
 
     def staging(self, name: str) -> DataFrame:
-        if name not in self._built and not self.exists(name):
-            self.load_staging(S.BY_STAGING_NAME[name])
-        self._built.add(name)
+        """Stored staging table ``name``, loaded from its export first if absent."""
+        with self._lock(name):
+            if name not in self._built and not self.exists(name):
+                self.load_staging(S.BY_STAGING_NAME[name])
+            self._built.add(name)
         return self.read(name)
 
     def clean(self, name: str) -> DataFrame:
@@ -170,14 +184,16 @@ class Warehouse:
 
     def build(self, name: str) -> DataFrame:
         """(Re)build dimension or fact ``name`` from the stored staging, replacing it."""
-        return self.write(self._builders()[name](), name)
+        with self._lock(name):
+            return self.write(self._builders()[name](), name)
 
     def table(self, name: str) -> DataFrame:
         """Stored table ``name``, built first if this warehouse has not built it yet."""
         if name.startswith("stg_"):
             return self.staging(name)
-        if name not in self._built:
-            self.build(name)
+        with self._lock(name):
+            if name not in self._built:
+                self.build(name)
         return self.read(name)
 
     # ------------------------------------------------------------ views

@@ -34,19 +34,30 @@ ORDER = "_order"
 SOURCE_FILE = "_src_file"
 
 
+# Up to this many files per export path, files are ranked through a broadcast
+# table (about 100 bytes per file); beyond it the path itself orders the rows.
+MAX_RANKED_FILES = 100_000
+
+
 def _with_order(df: DataFrame, spec: TableSpec, position: int, block, row) -> DataFrame:
     """Add ``_order`` (and ``_src_file``) to one path's rows; ``block`` and ``row`` are columns."""
     located = df.select(*spec.column_names, F.col("_metadata.file_path").alias(SOURCE_FILE),
                         block.alias("_block"), row.alias("_row"))
-    if len(df.inputFiles()) <= 1:
-        ranked = located.withColumn("_file_rank", F.lit(0))
-    else:
+    # The file field is text in every case, so parts read in different ways still union;
+    # ranks are zero-padded so that they sort as numbers.
+    n_files = len(df.inputFiles())
+    if n_files <= 1:
+        file_order = F.lit("")
+    elif n_files <= MAX_RANKED_FILES:
         files = located.select(SOURCE_FILE).distinct()
         ranks = files.select(SOURCE_FILE, F.row_number().over(Window.orderBy(SOURCE_FILE)).alias("_file_rank"))
-        ranked = located.join(F.broadcast(ranks), SOURCE_FILE)
-    order = F.struct(F.lit(position).alias("part"), F.col("_file_rank").alias("file"),
+        located = located.join(F.broadcast(ranks), SOURCE_FILE)
+        file_order = F.lpad(F.col("_file_rank").cast("string"), 10, "0")
+    else:
+        file_order = F.col(SOURCE_FILE)
+    order = F.struct(F.lit(position).alias("part"), file_order.alias("file"),
                      F.col("_block").alias("block"), F.col("_row").alias("row"))
-    return ranked.select(*spec.column_names, order.alias(ORDER), SOURCE_FILE)
+    return located.select(*spec.column_names, order.alias(ORDER), SOURCE_FILE)
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
