@@ -188,7 +188,7 @@ __all__ = [
     "seller_delivery_performance", "category_monthly_revenue", "payment_type_mix", "orders_by_zip",
     "orders_without_items", "payment_reconciliation", "untranslated_categories",
     "review_score_distribution", "review_response_times", "seller_monthly_revenue",
-    "geolocation_zip_conflicts", "freight_share_by_state",
+    "geolocation_zip_conflicts", "freight_share_by_state", "customer_repeat_gaps",
 ]
 
 
@@ -242,3 +242,38 @@ def freight_share_by_state(fact_orders: DataFrame, dim_customers: DataFrame, dim
         freight.cast("decimal(22,2)").alias("freight"),
         share.cast("decimal(22,2)").alias("freight_share_pct"))
         .orderBy("year", "month", "state"))
+
+
+def customer_repeat_gaps(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Days between consecutive live orders of one person, summarised per customer state.
+
+    Each order is compared with the same person's previous order (by purchase
+    date, then order id).  Instead of a window per person -- which would put a
+    person with a huge share of the orders on one task -- all orders are
+    numbered 1..n in (person, date, order id) order with dense keys, and each
+    order is joined to number n - 1: an equi-join on unique integers, balanced
+    whatever the distribution of persons.  A gap belongs to the state of the
+    later order.
+    """
+    from emporium.operators.keys import with_dense_key
+
+    live = fact_orders.where(is_live(F.col("order_status")) & F.col("purchase_date_key").isNotNull())
+    rows = (live.join(dim_customers.select("customer_key", "customer_unique_id",
+                                           F.col("customer_state").alias("state")), "customer_key")
+            .select("customer_unique_id", "state", "order_id",
+                    F.to_date(F.col("purchase_date_key").cast("string"), "yyyyMMdd").alias("purchase_date")))
+    numbered = with_dense_key(rows, ["customer_unique_id", "purchase_date", "order_id"], "_seq")
+    previous = numbered.select((F.col("_seq") + 1).alias("_seq"),
+                               F.col("customer_unique_id").alias("_prev_person"),
+                               F.col("purchase_date").alias("_prev_date"))
+    gaps = (numbered.join(previous, "_seq")
+            .where(F.col("customer_unique_id") == F.col("_prev_person"))
+            .select("state", "customer_unique_id",
+                    F.datediff("purchase_date", "_prev_date").alias("gap_days")))
+    return (gaps.groupBy("state").agg(
+        F.count_distinct("customer_unique_id").alias("repeat_buyers"),
+        F.count(F.lit(1)).alias("gaps"),
+        exact_mean(F.col("gap_days"), 1).cast("decimal(22,1)").alias("avg_gap_days"),
+        F.max("gap_days").alias("max_gap_days"),
+        F.count_if(F.col("gap_days") <= 30).alias("within_30_days"))
+        .orderBy("state"))

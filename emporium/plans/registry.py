@@ -340,6 +340,11 @@ def freight_share_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.freight_share_by_state(t("fact_orders"), t("dim_customers"), t("dim_date"))
 
 
+def customer_repeat_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = session_warehouse(spark, raw_dir).table
+    return insights.customer_repeat_gaps(t("fact_orders"), t("dim_customers"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_orders(spark: SparkSession, raw_dir: str):
