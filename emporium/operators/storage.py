@@ -5,12 +5,15 @@ recomputing (and possibly re-sampling) the plan that produced them, and it
 survives the loss of the executors that computed it.
 
 Intermediate folders are scratch: once the table built from one has been
-stored, :func:`release` deletes it.  Only folders written by
-:func:`materialize` in this process are ever deleted.
+stored, :func:`release` deletes it.  Folders still held by report results
+that were never stored are deleted when the Python process exits, while the
+session is still reachable.  Only folders written by :func:`materialize` in
+this process are ever deleted.
 """
 
 from __future__ import annotations
 
+import atexit
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.session import fresh_folder
 
 _SCRATCH: set[str] = set()
+_OWNER: dict[str, SparkSession] = {}
 _LOCK = threading.Lock()
 
 
@@ -28,6 +32,7 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     df.write.mode("errorifexists").parquet(folder)
     with _LOCK:
         _SCRATCH.add(folder)
+        _OWNER[folder] = spark
     return spark.read.parquet(folder)
 
 
@@ -44,10 +49,26 @@ def release(df: DataFrame) -> None:
         mine = [f for f in _SCRATCH if any(f"/{f.rsplit('/', 1)[-1]}/" in path for path in files)]
         for folder in mine:
             _SCRATCH.discard(folder)
+            _OWNER.pop(folder, None)
     for folder in mine:
         _delete(df.sparkSession, folder)
 
 
+@atexit.register
+def _release_remaining() -> None:
+    """Best effort at exit: delete this process's scratch folders that are still held."""
+    with _LOCK:
+        remaining = [(folder, _OWNER.get(folder)) for folder in _SCRATCH]
+        _SCRATCH.clear()
+        _OWNER.clear()
+    for folder, spark in remaining:
+        try:
+            if spark is not None and spark.sparkContext._jsc is not None:
+                _delete(spark, folder)
+        except Exception:
+            pass
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a warehouse table as Parquet (``overwrite`` replaces it, ``append`` adds files).
 
