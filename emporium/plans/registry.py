@@ -369,3 +369,8 @@ def monthly_revenue_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def delivery_performance_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _stream_orders(spark, raw_dir).delivery_performance()
+
+
+def late_delivery_alerts_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The late-delivery alerts over the delivery report the order stream keeps current."""
+    return insights.late_delivery_alerts(_stream_orders(spark, raw_dir).delivery_performance(), threshold=10.0)
