@@ -1,5 +1,13 @@
 """Dense surrogate keys numbered 1..n in natural-key order.
 
+Staging tables are stored in key order (:func:`in_key_order`): file ``part-k``
+holds the k-th range of keys, sorted.  A dimension or fact built row for row
+from such a table gets its key from the row's position, ``rows in earlier
+files + row number in its file + 1`` (:func:`dense_key`), which needs neither
+a shuffle nor an extra write.  Where that order does not hold, or for tables
+that are not row-for-row copies of staging (the zip geography), the general
+method below is used.
+
 A global ``row_number()`` would pull the whole table into one partition.  Instead:
 
 1. range-partition on the natural key and sort within partitions, so partition
@@ -49,3 +57,65 @@ def with_dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str) -
     keyed = stored.join(F.broadcast(offsets), part == F.col(_PART), "inner")
     key = (F.col("_offset") + F.col(_POS).bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)).cast("long")
     return keyed.select(key.alias(name), *columns)
+
+
+# ---------------------------------------------------------------- keys from stored order
+
+POSITION_COLUMNS = ("_file", "_row")
+
+# Up to this many files, a table's per-file offsets are collected and broadcast.
+MAX_OFFSET_FILES = 100_000
+
+
+def in_key_order(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Range-partition on ``key`` and sort within partitions, so written files hold consecutive key ranges."""
+    key = list(key)
+    return df.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def with_positions(stored: DataFrame) -> DataFrame:
+    """A stored table's rows with their file and row number inside the file."""
+    return stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def file_offsets(stored: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Per file of a table written in key order: the number of rows in earlier files.
+
+    Files are taken in the order the writer numbered them (``part-<n>``).  The
+    key ranges of consecutive files must not overlap; when they do (an append
+    added files out of order, or the table was never written in key order),
+    ``None`` is returned and callers fall back to :func:`with_dense_key`.
+    Reads only the key columns; the result has one row per file, collected and
+    broadcast, so its size is bounded by the file listing.
+    """
+    spark = stored.sparkSession
+    if len(stored.inputFiles()) > MAX_OFFSET_FILES:
+        return None
+    located = stored.select(F.col("_metadata.file_path").alias("_file"), F.struct(*key).alias("_k"))
+    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_lo"),
+                                            F.max("_k").alias("_hi"))
+    part = F.regexp_extract(F.element_at(F.split("_file", "/"), -1), r"^part-(\d+)", 1).try_cast("long")
+    w = Window.orderBy(part, F.col("_file"))
+    checked = per_file.select(
+        "_file", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"), (F.lag("_hi").over(w) >= F.col("_lo")).alias("_overlap"))
+    rows = checked.collect()
+    if any(r["_overlap"] for r in rows):
+        return None
+    return spark.createDataFrame([(r["_file"], r["_offset"]) for r in rows], "_file string, _offset long")
+
+
+def dense_key(df: DataFrame, order_by: Sequence[str], name: str, offsets: DataFrame | None = None) -> DataFrame:
+    """Add ``name`` numbering rows 1..n in ``order_by`` order.
+
+    When ``df`` carries its position in a table stored in that order
+    (``_file``, ``_row``) and ``offsets`` for that table are known, the key is
+    ``offset of the file + row + 1``: no shuffle and nothing written.
+    Otherwise :func:`with_dense_key` sorts and numbers the rows.
+    """
+    columns = [c for c in df.columns if c not in POSITION_COLUMNS]
+    if offsets is None or not all(c in df.columns for c in POSITION_COLUMNS):
+        return with_dense_key(df.select(*columns), order_by, name)
+    keyed = df.join(F.broadcast(offsets), "_file")
+    key = (F.col("_offset") + F.col("_row") + F.lit(1)).cast("long")
+    return keyed.select(key.alias(name), *columns)

@@ -1,8 +1,10 @@
 """The five dimensions.
 
 Surrogate keys are dense, 1..n in ascending binary order of the natural key
-(:func:`emporium.operators.keys.with_dense_key`), so rebuilding from the same
-staging gives the same keys whatever the partitioning.
+(:mod:`emporium.operators.keys`), so rebuilding from the same staging gives the
+same keys whatever the partitioning.  Dimensions built row for row from staging
+take the key from the row's stored position; the zip geography, an aggregate,
+numbers its rows after sorting them.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from emporium.functions.scalars import ci_ai, date_key, day_name, exact_mean, month_name
 from emporium.operators.aggregates import greatest_ci
 from emporium.operators.joins import lookup_with_fallback
-from emporium.operators.keys import with_dense_key
+from emporium.operators.keys import POSITION_COLUMNS, dense_key, with_dense_key
 
 DEFAULT_CALENDAR = (dt.date(2016, 1, 1), dt.date(2018, 12, 31))
 
@@ -23,11 +25,20 @@ DEFAULT_CALENDAR = (dt.date(2016, 1, 1), dt.date(2018, 12, 31))
 MAX_CALENDAR_DAYS = 200 * 366
 
 
-def dim_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer id with ``customer_key``; persons are not merged."""
+def _positions(df: DataFrame) -> list[str]:
+    """The position columns ``df`` carries from stored staging, if any."""
+    return [c for c in POSITION_COLUMNS if c in df.columns]
+
+
+def dim_customers(customers: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """One row per customer id with ``customer_key``; persons are not merged.
+
+    ``offsets`` (from :func:`emporium.operators.keys.file_offsets`) lets the key
+    come from the rows' positions in staging stored in key order.
+    """
     rows = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state",
-                            "customer_zip_code_prefix")
-    return with_dense_key(rows, ["customer_id"], "customer_key")
+                            "customer_zip_code_prefix", *_positions(customers))
+    return dense_key(rows, ["customer_id"], "customer_key", offsets)
 
 
 def category_lookup(translations: DataFrame) -> DataFrame:
@@ -40,7 +51,7 @@ def category_lookup(translations: DataFrame) -> DataFrame:
             .agg(F.min("product_category_name_english").alias("english")))
 
 
-def dim_products(products: DataFrame, translations: DataFrame) -> DataFrame:
+def dim_products(products: DataFrame, translations: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """One row per product with its English category (the original on a miss).
 
     The two ``lenght`` columns of the export are renamed ``length``.
@@ -53,14 +64,14 @@ def dim_products(products: DataFrame, translations: DataFrame) -> DataFrame:
         F.col("product_name_lenght").alias("product_name_length"),
         F.col("product_description_lenght").alias("product_description_length"),
         "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm",
-        "product_width_cm")
-    return with_dense_key(rows, ["product_id"], "product_key")
+        "product_width_cm", *_positions(translated))
+    return dense_key(rows, ["product_id"], "product_key", offsets)
 
 
-def dim_sellers(sellers: DataFrame) -> DataFrame:
+def dim_sellers(sellers: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """One row per seller with ``seller_key``."""
-    rows = sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix")
-    return with_dense_key(rows, ["seller_id"], "seller_key")
+    rows = sellers.select("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix", *_positions(sellers))
+    return dense_key(rows, ["seller_id"], "seller_key", offsets)
 
 
 def date_series(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:

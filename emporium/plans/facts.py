@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from emporium.functions.scalars import date_key
 from emporium.operators.joins import join_child_totals, resolve_key
-from emporium.operators.keys import with_dense_key
+from emporium.operators.keys import POSITION_COLUMNS, dense_key
+
+
+def _positions(df: DataFrame) -> list[str]:
+    """The position columns ``df`` carries from stored staging, if any."""
+    return [c for c in POSITION_COLUMNS if c in df.columns]
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                payments: DataFrame) -> DataFrame:
+                payments: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """One row per order of any status, with keys, totals and delivery measures.
 
     ``orders`` is cleaned staging, ``customers`` the customer dimension,
@@ -50,28 +55,31 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
         F.col("total_payment").cast("decimal(12,2)").alias("total_payment"),
         F.datediff(F.to_date(delivered), F.to_date(purchase)).alias("actual_delivery_days"),
         F.datediff(F.to_date(estimate), F.to_date(purchase)).alias("estimated_delivery_days"),
-        F.when(delivered > estimate, 1).otherwise(0).cast("int").alias("is_late_delivery"))
-    return with_dense_key(rows, ["order_id"], "order_key")
+        F.when(delivered > estimate, 1).otherwise(0).cast("int").alias("is_late_delivery"),
+        *_positions(keyed))
+    return dense_key(rows, ["order_id"], "order_key", offsets)
 
 
-def fact_order_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+def fact_order_items(items: DataFrame, products: DataFrame, sellers: DataFrame,
+                     offsets: DataFrame | None = None) -> DataFrame:
     """One row per staged item; product and seller ids become nullable keys."""
     with_product = resolve_key(items, products, "product_id", "product_key")
     with_seller = resolve_key(with_product, sellers, "seller_id", "seller_key")
     rows = with_seller.select("order_id", "order_item_id", "product_key", "seller_key",
-                              "shipping_limit_date", "price", "freight_value")
-    return with_dense_key(rows, ["order_id", "order_item_id"], "item_key")
+                              "shipping_limit_date", "price", "freight_value", *_positions(with_seller))
+    return dense_key(rows, ["order_id", "order_item_id"], "item_key", offsets)
 
 
-def fact_payments(payments: DataFrame) -> DataFrame:
+def fact_payments(payments: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """One row per staged payment line, with ``payment_key``."""
     rows = payments.select("order_id", "payment_sequential", "payment_type", "payment_installments",
-                           "payment_value")
-    return with_dense_key(rows, ["order_id", "payment_sequential"], "payment_key")
+                           "payment_value", *_positions(payments))
+    return dense_key(rows, ["order_id", "payment_sequential"], "payment_key", offsets)
 
 
-def fact_reviews(reviews: DataFrame) -> DataFrame:
+def fact_reviews(reviews: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """One row per cleaned review, with ``review_key``."""
     rows = reviews.select("review_id", "order_id", "review_score", "review_comment_title",
-                          "review_comment_message", "review_creation_date", "review_answer_timestamp")
-    return with_dense_key(rows, ["review_id"], "review_key")
+                          "review_comment_message", "review_creation_date", "review_answer_timestamp",
+                          *_positions(reviews))
+    return dense_key(rows, ["review_id"], "review_key", offsets)

@@ -2,8 +2,9 @@
 
 Loading converts every field leniently (:func:`typed`) and keeps the first row
 per primary key in file order (:func:`load`).  Cleaning is a pure projection of
-a staging table; the stored staging stays as loaded, so cleaning can be redone
-at any time and is idempotent.
+a staging table that rewrites the cleaned columns and passes every other column
+through; the stored staging stays as loaded, so cleaning can be redone at any
+time and is idempotent.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ def load(raw: DataFrame, spec: S.TableSpec) -> DataFrame:
 
 def clean_customers(stg: DataFrame) -> DataFrame:
     """Trim city and zip; upper-case and trim state; then an empty city becomes NULL."""
-    return stg.select(
-        "customer_id", "customer_unique_id",
-        trim_spaces(F.col("customer_zip_code_prefix")).alias("customer_zip_code_prefix"),
-        nullif_empty(trim_spaces(F.col("customer_city"))).alias("customer_city"),
-        trim_spaces(F.upper(F.col("customer_state"))).alias("customer_state"))
+    return stg.withColumns({
+        "customer_zip_code_prefix": trim_spaces(F.col("customer_zip_code_prefix")),
+        "customer_city": nullif_empty(trim_spaces(F.col("customer_city"))),
+        "customer_state": trim_spaces(F.upper(F.col("customer_state"))),
+    })
 
 
 def clean_orders(stg: DataFrame) -> DataFrame:
@@ -59,10 +60,10 @@ def clean_products(stg: DataFrame) -> DataFrame:
 
 def clean_sellers(stg: DataFrame) -> DataFrame:
     """Trim city; upper-case and trim state.  Zip and an empty city stay as they are."""
-    return stg.select(
-        "seller_id", "seller_zip_code_prefix",
-        trim_spaces(F.col("seller_city")).alias("seller_city"),
-        trim_spaces(F.upper(F.col("seller_state"))).alias("seller_state"))
+    return stg.withColumns({
+        "seller_city": trim_spaces(F.col("seller_city")),
+        "seller_state": trim_spaces(F.upper(F.col("seller_state"))),
+    })
 
 
 def clean_reviews(stg: DataFrame) -> DataFrame:
@@ -75,9 +76,10 @@ def clean_reviews(stg: DataFrame) -> DataFrame:
 
 def clean_category_translation(stg: DataFrame) -> DataFrame:
     """Lower-case and trim both category names."""
-    return stg.select(
-        trim_spaces(F.lower(F.col("product_category_name"))).alias("product_category_name"),
-        trim_spaces(F.lower(F.col("product_category_name_english"))).alias("product_category_name_english"))
+    return stg.withColumns({
+        "product_category_name": trim_spaces(F.lower(F.col("product_category_name"))),
+        "product_category_name_english": trim_spaces(F.lower(F.col("product_category_name_english"))),
+    })
 
 
 CLEANERS = {

@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from emporium import schemas as S
 from emporium.operators.dedup import append_new_keys
+from emporium.operators.keys import file_offsets, in_key_order, with_positions
 from emporium.operators.storage import materialize, write_table
 from emporium.plans import dimensions, facts, reports
 from emporium.plans.dimensions import DEFAULT_CALENDAR
@@ -62,6 +63,7 @@ class Warehouse:
         self.views: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.RLock] = {}
         self._guard = threading.Lock()
+        self._offsets: dict[str, DataFrame | None] = {}
 
     def _lock(self, name: str) -> threading.RLock:
         """One lock per table, so a table is never built twice at once by concurrent callers."""
@@ -140,8 +142,12 @@ class Warehouse:
     def _load_staging(self, spec: S.TableSpec, raw: DataFrame | None) -> DataFrame:
         raw = raw if raw is not None else self.raw(spec)
         name = spec.staging_name
+        self._offsets.pop(name, None)
         if not self.exists(name):
-            return self.write(load(raw, spec), name)
+            rows = load(raw, spec)
+            # Stored in key order, so keys of tables built row for row from it
+            # come from row positions (see emporium.operators.keys).
+            return self.write(in_key_order(rows, spec.key) if spec.key else rows, name)
         if spec.key:
             stored = self.read(name)
             new_rows = append_new_keys(stored, typed(raw, spec), spec.key).select(*spec.column_names)
@@ -162,24 +168,42 @@ class Warehouse:
         """The cleaned form of stored staging table ``name``."""
         return cleaned(name, self.staging(name))
 
+    def positioned(self, name: str, clean: bool = False) -> DataFrame:
+        """Staging table ``name`` (cleaned if asked) with each row's file and row number."""
+        rows = with_positions(self.staging(name))
+        return cleaned(name, rows) if clean else rows
+
+    def offsets(self, name: str) -> DataFrame | None:
+        """Per-file row offsets of staging table ``name`` when it is stored in key order, else None."""
+        with self._lock(name):
+            if name not in self._offsets:
+                spec = S.BY_STAGING_NAME[name]
+                self._offsets[name] = file_offsets(self.staging(name), spec.key) if spec.key else None
+            return self._offsets[name]
+
     # ------------------------------------------------------------ model
 
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         return {
-            "dim_customers": lambda: dimensions.dim_customers(self.clean("stg_customers")),
-            "dim_products": lambda: dimensions.dim_products(self.clean("stg_products"),
-                                                            self.clean("stg_category_translation")),
-            "dim_sellers": lambda: dimensions.dim_sellers(self.clean("stg_sellers")),
+            "dim_customers": lambda: dimensions.dim_customers(
+                self.positioned("stg_customers", clean=True), self.offsets("stg_customers")),
+            "dim_products": lambda: dimensions.dim_products(
+                self.positioned("stg_products", clean=True), self.clean("stg_category_translation"),
+                self.offsets("stg_products")),
+            "dim_sellers": lambda: dimensions.dim_sellers(
+                self.positioned("stg_sellers", clean=True), self.offsets("stg_sellers")),
             "dim_date": lambda: dimensions.dim_date(self.spark, *self.calendar),
             "dim_geography": lambda: dimensions.dim_geography(self.staging("stg_geolocation")),
-            "fact_orders": lambda: facts.fact_orders(self.clean("stg_orders"), self.table("dim_customers"),
-                                                     self.staging("stg_order_items"),
-                                                     self.staging("stg_order_payments")),
-            "fact_order_items": lambda: facts.fact_order_items(self.staging("stg_order_items"),
-                                                               self.table("dim_products"),
-                                                               self.table("dim_sellers")),
-            "fact_payments": lambda: facts.fact_payments(self.staging("stg_order_payments")),
-            "fact_reviews": lambda: facts.fact_reviews(self.clean("stg_order_reviews")),
+            "fact_orders": lambda: facts.fact_orders(
+                self.positioned("stg_orders", clean=True), self.table("dim_customers"),
+                self.staging("stg_order_items"), self.staging("stg_order_payments"), self.offsets("stg_orders")),
+            "fact_order_items": lambda: facts.fact_order_items(
+                self.positioned("stg_order_items"), self.table("dim_products"), self.table("dim_sellers"),
+                self.offsets("stg_order_items")),
+            "fact_payments": lambda: facts.fact_payments(
+                self.positioned("stg_order_payments"), self.offsets("stg_order_payments")),
+            "fact_reviews": lambda: facts.fact_reviews(
+                self.positioned("stg_order_reviews", clean=True), self.offsets("stg_order_reviews")),
         }
 
     def build(self, name: str) -> DataFrame:
