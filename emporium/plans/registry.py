@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium import schemas as S
 from emporium.plans import insights, jobs, lineage, quality, reports
 from emporium.plans.warehouse import Warehouse
+from emporium.session import fresh_folder
+from emporium.streaming.orders import OrderStreamJob, run_order_stream
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 
@@ -347,10 +349,7 @@ def customer_repeat_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_orders(spark: SparkSession, raw_dir: str):
-    from emporium.session import fresh_folder
-    from emporium.streaming.orders import run_order_stream
-
+def _stream_orders(spark: SparkSession, raw_dir: str) -> OrderStreamJob:
     wh = session_warehouse(spark, raw_dir)
     root = fresh_folder(spark, "order-stream")
     # A one-character class turns the export's file name into a glob, which the

@@ -93,3 +93,17 @@ def test_layer_status_and_sizes(damaged):
     assert all(r["size_mb"] >= 0 for r in sizes)
     counts = [r["row_count"] for r in sizes]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_table_sizes_match_files_on_disk(damaged):
+    import glob
+    import os
+    from decimal import ROUND_HALF_UP, Decimal
+
+    root = damaged.warehouse.root.replace("file:", "")
+    for r in quality.table_sizes(damaged.warehouse).collect():
+        files = glob.glob(os.path.join(root, r["table_name"], "**", "*.parquet"), recursive=True)
+        size = sum(os.path.getsize(f) for f in files)
+        expected = (Decimal(size) / Decimal(1048576)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r["size_mb"] == expected, r["table_name"]
+        assert r["row_count"] == damaged.warehouse.read(r["table_name"]).count()
