@@ -15,12 +15,17 @@ _HERE = Path(__file__).parent
 _PRELUDE = "warehouse_tables.sql"
 
 
+@cache
+def warehouse_tables_sql() -> str:
+    """The shared ``WITH`` list defining staging, dimensions, facts and views."""
+    return (_HERE / _PRELUDE).read_text()
+
+
 @cache
 def reference_sql(name: str) -> str:
     """The complete reference statement for query ``name``."""
-    prelude = (_HERE / _PRELUDE).read_text()
     body = (_HERE / f"{name}.sql").read_text()
-    return f"{prelude}\n{body}"
+    return f"{warehouse_tables_sql()}\n{body}"
 
 
 def reference_names() -> list[str]:
