@@ -42,6 +42,12 @@ def _delete(spark: SparkSession, folder: str) -> None:
     fs.delete(jvm_path, True)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write into ``folder`` committed (its ``_SUCCESS`` marker exists)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
 def release(df: DataFrame) -> None:
     """Delete the scratch folders that ``df`` reads; call once its result is stored."""
     files = df.inputFiles()

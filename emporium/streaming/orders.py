@@ -23,7 +23,10 @@ batch only.  "Stored keys win" needs the ids already stored: the batch's new
 ids are anti-joined with the ``order_id`` column of the earlier slices (an
 insert-only merge; Spark's runtime Bloom filter trims that side before the
 shuffle).  Report partials hold one row per group and batch, so reading a
-report costs (groups x batches), independent of the order volume.
+report costs (groups x batches), independent of the order volume; compacting
+the partials of committed batches (:meth:`OrderStreamJob.compact`) keeps that
+bounded on a long-running stream.  A compaction is read only once its write has
+committed, so one stopped half way changes nothing.
 """
 
 from __future__ import annotations
@@ -38,13 +41,17 @@ from pyspark.sql.utils import AnalysisException
 from emporium import schemas as S
 from emporium.functions.scalars import date_key, exact_ratio
 from emporium.operators.dedup import first_per_key
-from emporium.operators.storage import materialize
+from emporium.operators.storage import is_complete, materialize
 from emporium.plans.reports import is_live
 from emporium.plans.staging import clean_orders, typed
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.exports import ORDER
 
 BATCH = "batch"
+THROUGH = "through"
+COMPACTED = "_compacted"
+MONTHLY_KEYS = ["year", "month", "month_name"]
+DELIVERY_KEYS = ["state", "year", "month"]
 
 
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,6 +89,51 @@ class OrderStreamStore:
     def write_slice(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={batch_id}")
 
+    # ------------------------------------------------------------ report partials
+
+    def compacted_through(self, name: str) -> int | None:
+        """The newest batch id up to which partials of ``name`` were compacted, if any.
+
+        Only compactions whose write committed count, so a compaction stopped
+        half way is never read.
+        """
+        folder = self.path(f"{name}{COMPACTED}")
+        try:
+            found = self.spark.read.parquet(folder).select(THROUGH).distinct().collect()
+        except AnalysisException:
+            return None
+        for through in sorted((r[0] for r in found), reverse=True):
+            if is_complete(self.spark, f"{folder}/{THROUGH}={through}"):
+                return through
+        return None
+
+    def partials(self, name: str) -> DataFrame | None:
+        """Report partials of ``name``: the newest compaction plus every later batch slice."""
+        through = self.compacted_through(name)
+        slices = self.slices(name)
+        if through is None:
+            return slices
+        compacted = (self.spark.read.parquet(f"{self.path(name + COMPACTED)}/{THROUGH}={through}")
+                     .withColumn(BATCH, F.lit(through)))
+        if slices is None:
+            return compacted
+        return compacted.unionByName(slices.where(F.col(BATCH) > through))
+
+    def compact(self, name: str, keys: list[str], through_batch: int) -> None:
+        """Sum the partials of ``name`` up to ``through_batch`` into one committed folder.
+
+        Call it only for batches the stream has committed (they are never
+        replayed).  Readers switch to the compaction once its write commits;
+        the slices it covers are then simply no longer read.
+        """
+        parts = self.partials(name)
+        if parts is None:
+            return
+        covered = parts.where(F.col(BATCH) <= through_batch).drop(BATCH)
+        measures = [c for c in covered.columns if c not in keys]
+        summed = covered.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+        summed.write.mode("overwrite").parquet(f"{self.path(name + COMPACTED)}/{THROUGH}={through_batch}")
+
     def staging(self) -> DataFrame:
         """The streamed ``stg_orders``: every batch's new rows."""
         rows = self.slices("stg_orders")
@@ -182,14 +234,19 @@ class OrderStreamJob:
             writer = writer.trigger(processingTime=processing_time)
         return writer.start()
 
+    def compact(self, through_batch: int) -> None:
+        """Compact both reports' partials up to a committed batch id."""
+        self.store.compact("monthly_revenue", MONTHLY_KEYS, through_batch)
+        self.store.compact("delivery_performance", DELIVERY_KEYS, through_batch)
+
     # ------------------------------------------------------------ current reports
 
     def monthly_revenue(self) -> DataFrame:
         """The monthly revenue report over every order staged so far."""
-        parts = self.store.slices("monthly_revenue")
+        parts = self.store.partials("monthly_revenue")
         if parts is None:
             parts = _monthly_partials(self.order_facts(self.store.staging()), self._static()["calendar"])
-        sums = parts.groupBy("year", "month", "month_name").agg(
+        sums = parts.groupBy(*MONTHLY_KEYS).agg(
             F.sum("orders").alias("orders"), F.sum("amount").alias("amount"), F.sum("freight").alias("freight"),
             F.sum("payment").alias("payment"), F.sum("payment_n").alias("payment_n"), F.sum("items").alias("items"))
         return sums.select(
@@ -203,10 +260,10 @@ class OrderStreamJob:
 
     def delivery_performance(self) -> DataFrame:
         """The delivery performance report over every order staged so far."""
-        parts = self.store.slices("delivery_performance")
+        parts = self.store.partials("delivery_performance")
         if parts is None:
             parts = _delivery_partials(self.order_facts(self.store.staging()), self._static()["calendar"])
-        sums = parts.groupBy("state", "year", "month").agg(
+        sums = parts.groupBy(*DELIVERY_KEYS).agg(
             *[F.sum(c).alias(c) for c in ("orders", "actual_sum", "actual_n", "estimated_sum", "estimated_n", "late")])
         return sums.select(
             "state", "year", "month", F.col("orders").cast("long").alias("total_orders"),

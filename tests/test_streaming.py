@@ -89,3 +89,32 @@ def test_monthly_report_function_is_shared(spark, setting):
     wh, _ = setting
     assert reports.monthly_revenue(wh.table("fact_orders"), wh.table("dim_date")).columns == \
         wh.view("vw_monthly_revenue").columns
+
+
+def test_compaction_keeps_reports_and_ignores_unfinished_writes(spark, setting):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    wh, parts = setting
+    root = fresh_folder(spark, "order-stream-compact")
+    store = OrderStreamStore(spark, root)
+    job = OrderStreamJob(wh, store)
+    source = os.path.commonpath(parts) + "/*"
+    _run(job, spark, source, f"{root}/_checkpoint")
+    monthly = sorted(job.monthly_revenue().collect())
+    delivery = sorted(job.delivery_performance().collect())
+    job.compact(1)
+    assert store.compacted_through("monthly_revenue") == 1
+    assert sorted(job.monthly_revenue().collect()) == monthly
+    job.compact(3)
+    assert sorted(job.monthly_revenue().collect()) == monthly
+    assert sorted(job.delivery_performance().collect()) == delivery
+    # A compaction folder without its commit marker, as a stopped write would leave it.
+    unfinished = f"{root.replace('file:', '')}/monthly_revenue_compacted/through=9"
+    os.makedirs(unfinished)
+    pq.write_table(pa.table({"year": [2017], "month": [1], "month_name": ["January"], "orders": [10 ** 6]}),
+                   f"{unfinished}/part-00000.parquet")
+    assert store.compacted_through("monthly_revenue") == 3
+    assert sorted(job.monthly_revenue().collect()) == monthly
