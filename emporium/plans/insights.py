@@ -174,7 +174,9 @@ def review_response_times(fact_reviews: DataFrame) -> DataFrame:
     seconds = F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
     with_seconds = answered.withColumn("_s", seconds)
     s = F.col("_s")
-    avg_hours = F.round(F.try_divide(F.sum(s).cast("decimal(38,0)"),
+    # Both operands at 20 digits keep 18 fractional digits in the quotient, so
+    # the single rounding to 2 places is exact.
+    avg_hours = F.round(F.try_divide(F.sum(s).cast("decimal(20,0)"),
                                      (F.count(s) * 3600).cast("decimal(20,0)")), 2).cast("double")
     max_hours = F.round(F.max(s).cast("decimal(20,0)") / F.lit(3600), 2).cast("double")
     created = F.col("review_creation_date")
