@@ -2,13 +2,15 @@
 
     python -m emporium build <exports> [--csv] [--calendar 2016-01-01:2018-12-31]
     python -m emporium query <exports> <query name> [--limit 20]
+    python -m emporium explain <exports> <query name>
 
 On a cluster, submit this file with ``spark-submit --py-files emporium.zip
 emporium/__main__.py build <exports>``.
 
 ``build`` runs the full build into a new warehouse under the shared folder
 (``spark.checkpoint.dir``) and prints the validation report and the samples;
-it exits with status 1 when an assertion fails.  ``query`` runs one named query.
+it exits with status 1 when an assertion fails.  ``query`` runs one named query;
+``explain`` prints its formatted physical plan (scans, pushed filters, exchanges).
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("exports")
     query.add_argument("name")
     query.add_argument("--limit", type=int, default=20)
+    explain = sub.add_parser("explain", help="print the formatted physical plan of one named query")
+    explain.add_argument("exports")
+    explain.add_argument("name")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -58,7 +63,11 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.name.startswith("_") or not hasattr(registry, args.name):
         parser.error(f"unknown query {args.name}")
-    getattr(registry, args.name)(spark, args.exports).show(args.limit, truncate=False)
+    df = getattr(registry, args.name)(spark, args.exports)
+    if args.command == "explain":
+        df.explain("formatted")
+    else:
+        df.show(args.limit, truncate=False)
     return 0
 
 

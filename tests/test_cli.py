@@ -16,3 +16,8 @@ def test_query_command(spark, sf0001, capsys):
 def test_unknown_query(spark, sf0001):
     with pytest.raises(SystemExit):
         main(["query", sf0001, "no_such_query"])
+
+
+def test_explain_command(spark, sf0001, capsys):
+    assert main(["explain", sf0001, "monthly_revenue"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
