@@ -44,3 +44,22 @@ def test_dedup_combines_before_the_shuffle(wh):
     from emporium.plans.staging import load
     text = _plan(load(wh.raw(S.ORDERS), S.ORDERS))
     assert "partial_min" in text
+
+
+REPORTS = ["load_dedup_summary", "load_rejected_values", "dq_key_constraints", "dq_null_keys",
+           "dq_referential_integrity", "dq_business_rules", "record_lineage", "order_latest_state",
+           "late_delivery_alerts", "distinct_buyers_monthly_approx", "delivery_days_quantiles_approx",
+           "seller_delivery_performance", "category_monthly_revenue", "payment_type_mix", "orders_by_zip",
+           "orders_without_items", "payment_reconciliation", "untranslated_categories",
+           "review_score_distribution", "review_response_times", "seller_monthly_revenue",
+           "geolocation_zip_conflicts", "freight_share_by_state", "customer_repeat_gaps"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_stay_in_the_jvm(spark, sf0001, name):
+    from emporium.plans import registry
+
+    plan = _plan(getattr(registry, name)(spark, sf0001))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
+                "BroadcastNestedLoopJoin"):
+        assert bad not in plan, bad
