@@ -247,18 +247,25 @@ class Warehouse:
         run_concurrently([lambda spec=spec: self.load_staging(spec) for spec in S.ALL_TABLES])
         self._built.update(S.STAGING_NAMES)
 
-    # Tables built from staging alone, then those that also need dimensions.
-    FROM_STAGING = S.DIMENSION_NAMES + ["fact_payments", "fact_reviews"]
+    # Dimensions that facts are built from; the facts that need them; and tables
+    # that nothing else in the build reads.
+    SHARED_DIMENSIONS = ["dim_customers", "dim_products", "dim_sellers"]
     FROM_DIMENSIONS = ["fact_orders", "fact_order_items"]
+    STANDALONE = ["dim_geography", "dim_date", "fact_payments", "fact_reviews"]
 
     def rebuild_model(self) -> None:
         """Replace all dimensions and facts from stored staging; then republish the views.
 
-        Dimensions, payments and reviews depend only on staging; orders and
-        items also need dimensions.  Each of the two groups is built side by side.
+        Orders and items are built once the customer, product and seller
+        dimensions are stored; the standalone tables are built alongside both
+        steps, since no other table of the build reads them.
         """
-        run_concurrently([lambda name=name: self.build(name) for name in self.FROM_STAGING])
-        run_concurrently([lambda name=name: self.build(name) for name in self.FROM_DIMENSIONS])
+        with ThreadPoolExecutor(max_workers=len(self.STANDALONE)) as side:
+            standalone = [side.submit(self.build, name) for name in self.STANDALONE]
+            run_concurrently([lambda name=name: self.build(name) for name in self.SHARED_DIMENSIONS])
+            run_concurrently([lambda name=name: self.build(name) for name in self.FROM_DIMENSIONS])
+            for future in standalone:
+                future.result()
         self.views.clear()
         for name in S.VIEW_NAMES:
             self.view(name)
