@@ -71,3 +71,34 @@ def test_calendar_rejects_reversed_range(spark):
     with pytest.raises(ValueError):
         dimensions.dim_date(spark, dt.date(2018, 1, 2), dt.date(2018, 1, 1))
     assert dimensions.dim_date(spark).count() == 1096
+
+
+def test_repeat_gaps_with_one_person_holding_a_third_of_orders(spark):
+    from emporium.plans import insights
+
+    # Made-up orders: person "hot" places every third order, the others one or two each.
+    customers, orders, by_person = [], [], {}
+    for k in range(1, 601):
+        person = "hot" if k % 3 == 0 else f"p{k % 250}"
+        day = 20170101 + (k % 28)
+        customers.append((k, f"c{k}", person, "x", "SP" if k % 2 else "RJ", "01001"))
+        orders.append(_order(k, "delivered", day, "1.00"))
+        by_person.setdefault(person, []).append((day, f"o{k}", "SP" if k % 2 else "RJ"))
+    got = {r["state"]: r for r in insights.customer_repeat_gaps(
+        spark.createDataFrame(orders, ORDERS), spark.createDataFrame(customers, CUSTOMERS)).collect()}
+    expected: dict[str, list[int]] = {}
+    buyers: dict[str, set[str]] = {}
+    for person, rows in by_person.items():
+        rows.sort()
+        for (d0, _, _), (d1, _, state) in zip(rows, rows[1:]):
+            gap = (dt.date(2017, 1, d1 - 20170100) - dt.date(2017, 1, d0 - 20170100)).days
+            expected.setdefault(state, []).append(gap)
+            buyers.setdefault(state, set()).add(person)
+    assert set(got) == set(expected)
+    for state, gaps in expected.items():
+        assert got[state]["gaps"] == len(gaps)
+        assert got[state]["repeat_buyers"] == len(buyers[state])
+        assert got[state]["max_gap_days"] == max(gaps)
+        assert got[state]["within_30_days"] == sum(1 for g in gaps if g <= 30)
+        mean = (Decimal(sum(gaps)) / Decimal(len(gaps))).quantize(Decimal("0.1"), rounding="ROUND_HALF_UP")
+        assert got[state]["avg_gap_days"] == mean
