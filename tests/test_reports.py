@@ -102,3 +102,23 @@ def test_repeat_gaps_with_one_person_holding_a_third_of_orders(spark):
         assert got[state]["within_30_days"] == sum(1 for g in gaps if g <= 30)
         mean = (Decimal(sum(gaps)) / Decimal(len(gaps))).quantize(Decimal("0.1"), rounding="ROUND_HALF_UP")
         assert got[state]["avg_gap_days"] == mean
+
+
+def test_geography_with_one_zip_holding_a_third_of_points(spark):
+    from emporium import schemas as S
+
+    # Made-up points: zip "01001" gets every third point, spelled several ways.
+    spellings = ["São Paulo", "sao paulo", "SAO PAULO", "Santos"]
+    rows = []
+    for i in range(3000):
+        zip_code = "01001" if i % 3 == 0 else f"{i % 97:05d}"
+        lat = Decimal(-(i % 1000)) / Decimal(1000) - Decimal("0.000000005")
+        rows.append((zip_code, lat.quantize(Decimal("0.00000001")), Decimal("-46.5"), spellings[i % 4], "sp"))
+    geo = spark.createDataFrame(rows, S.GEOLOCATION.staging_schema)
+    got = {r["zip_code_prefix"]: r for r in dimensions.dim_geography(geo).collect()}
+    hot = [r for r in rows if r[0] == "01001"]
+    mean = (sum(r[1] for r in hot) / Decimal(len(hot))).quantize(Decimal("0.00000001"), rounding="ROUND_HALF_UP")
+    assert got["01001"]["avg_latitude"] == mean
+    assert got["01001"]["city"] == "SAO PAULO"
+    assert got["01001"]["state"] == "sp"
+    assert sorted(r["geo_key"] for r in got.values()) == list(range(1, len(got) + 1))

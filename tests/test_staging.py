@@ -120,3 +120,19 @@ def test_load_statistics_match_law(spark, sf0001):
     loaded = wh.staging("stg_orders")
     distinct_ids = wh.raw(S.ORDERS).select(F.coalesce("order_id", F.lit(""))).distinct().count()
     assert loaded.count() == distinct_ids
+
+
+def test_hot_key_holding_a_third_of_rows_keeps_its_first_row(spark):
+    # Made-up orders: every third row repeats id "hot" with a different customer.
+    folder = tempfile.mkdtemp(prefix="exports-", dir="/tmp")
+    rows = [("hot" if i % 3 == 0 else f"k{i}", f"c{i}", "delivered", "", "", "", "", "") for i in range(30000)]
+    spark.createDataFrame(rows, S.ORDERS.raw_schema).coalesce(1).write.parquet(f"{folder}/raw_orders.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        raw = read_parquet_export(spark, f"{folder}/raw_orders.parquet", S.ORDERS)
+        assert raw.rdd.getNumPartitions() > 4
+        got = {r[0]: r[1] for r in staging.load(raw, S.ORDERS).select("order_id", "customer_id").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got["hot"] == "c0"
+    assert len(got) == 1 + sum(1 for i in range(30000) if i % 3)
