@@ -192,10 +192,18 @@ class OrderStreamJob:
         return self._context
 
     def order_facts(self, orders: DataFrame) -> DataFrame:
-        """Order-fact measures for newly staged orders (no surrogate key is needed here)."""
+        """Order-fact measures for newly staged orders (no surrogate key is needed here).
+
+        The large static tables are first reduced to the batch's own ids by an
+        inner join, whose small side (the batch) adaptive execution can
+        broadcast; only that reduced result is left-joined to the batch, so no
+        batch shuffles the whole history.
+        """
         ctx = self._static()
-        joined = (clean_orders(orders).join(ctx["totals"], "order_id", "left")
-                  .join(ctx["customers"], "customer_id", "left"))
+        orders = clean_orders(orders)
+        totals = ctx["totals"].join(orders.select("order_id"), "order_id")
+        states = ctx["customers"].join(orders.select("customer_id").distinct(), "customer_id")
+        joined = orders.join(totals, "order_id", "left").join(states, "customer_id", "left")
         purchase = F.col("order_purchase_timestamp")
         delivered = F.col("order_delivered_customer_date")
         estimate = F.col("order_estimated_delivery_date")
