@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, encoding, main_text, personal_data, quality, secret_scan, warc
+from emporium.llm import decontamination, encoding, line_dedup, main_text, near_copies, personal_data, quality, secret_scan, warc
 from emporium.session import fresh_folder
 
 
@@ -56,3 +56,13 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.personal_data_report(_table(spark, tables, "documents"))
+
+
+def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_copies.near_copy_classes(_table(spark, tables, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    return line_dedup.repeated_lines_report(_table(spark, tables, "documents"))

@@ -134,3 +134,16 @@ def run_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         total = total * _ODD + words.hash[k:k + n]
     at = np.flatnonzero(words.row[:n] == words.row[size - 1:])
     return mix(total[at]), at
+
+
+def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` words, and each one's text; a shorter text, but not an empty one, is one run."""
+    counts = np.diff(words.bounds)
+    hashes, at = run_hashes(words, size)
+    rows = words.row[at]
+    for short in np.unique(counts[(counts > 0) & (counts < size)]).tolist():
+        more, at = run_hashes(words, short)
+        whole = counts[words.row[at]] == short
+        hashes, rows = np.concatenate([hashes, more[whole]]), np.concatenate([rows, words.row[at][whole]])
+    order = np.argsort(rows, kind="stable")
+    return hashes[order], rows[order]
