@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, encoding, line_dedup, main_text, near_copies, personal_data, quality, secret_scan, warc
+from emporium.llm import decontamination, encoding, line_dedup, main_text, near_copies, personal_data, quality, secret_scan, shared_passages, warc
 from emporium.session import fresh_folder
 
 
@@ -66,3 +66,9 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus."""
     return line_dedup.repeated_lines_report(_table(spark, tables, "documents"))
+
+
+def document_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of fifty words or more that documents share, each with the first document that has it."""
+    return shared_passages.shared_passages(_table(spark, tables, "documents")).withColumnsRenamed(
+        {"doc": "doc_id", "first_doc": "first_doc_id"})
