@@ -63,7 +63,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc, line, words): every line with a word."""
     body = F.lower(F.col(text).cast("string"))
     return (docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("doc"), F.posexplode(F.split(body, "\n")).alias("line", "text"))
-            .select("doc", "line", _words(F.col("text")).alias("words")).where(F.size("words") > 0))
+            .where(F.col("text").rlike(f"[^ {_BLANKS}]")).select("doc", "line", _words(F.col("text")).alias("words")))
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:

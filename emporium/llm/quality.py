@@ -128,5 +128,8 @@ def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = PROSE_RULES) -> DataFrame:
     """The documents that pass the base rules and ``rules``, with their own columns only."""
-    prefix = unused_name(docs, "_measure_")
-    return measures(docs, text, prefix).where(passes(BASE_RULES + tuple(rules), prefix)).select(*docs.columns)
+    prefix, kept = unused_name(docs, "_measure_"), unused_name(docs, "_kept")
+    # A filter would be moved below the measures and compute each of them anew for
+    # every mention; exploding one element or none keeps them computed once.
+    one = F.when(passes(BASE_RULES + tuple(rules), prefix), F.array(F.lit(True)))
+    return measures(docs, text, prefix).select(*docs.columns, F.explode(one).alias(kept)).drop(kept)
