@@ -7,9 +7,10 @@ and pairs from a bucket are verified on their full n-gram sets.
 
 A bucket may hold a large part of all documents, so its pairs are never listed
 in full.  Each document is first compared with one document of each of its
-buckets, another one in every band.  That joins nearly all copies into classes,
-and only pairs from one bucket that are still in different classes are then
-compared one by one.  The classes are those that comparing all pairs gives.
+buckets, another one in every band.  That joins nearly all copies into classes.  Only
+pairs from one bucket that are still in different classes are then compared one
+by one, and of these only the ones whose parity sketches leave room for the
+similarity.  The classes are those that comparing all pairs gives.
 
 Equal texts are one text from the start.  Documents of fewer words than an
 n-gram have one n-gram of all their words; without words, only equal texts are
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,17 +85,32 @@ def _signatures(bands: int, rows: int, size: int):
     return signatures
 
 
+#: Bits of a parity sketch, held in this many 64-bit columns.
+_SKETCH = [f"sketch{i}" for i in range(4)]
+
+
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """For each of 256 groups of n-grams, whether the set has an odd number of them.
+
+    Two sketches differ in no more bits than the sets have n-grams that the other lacks.
+    """
+    odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _gram_sets(size: int):
-    """Arrow function: (node, text) to (node, its set of n-gram hashes)."""
+    """Arrow function: (node, text) to (node, its set of n-gram hashes, their parity sketch)."""
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column(1)):
                 hashes, row = shingles(words, size)
                 texts, first = np.unique(row, return_index=True)
-                sets = [np.unique(part).astype(np.int64) for part in np.split(hashes, first[1:])] if len(texts) else []
+                sets = [np.unique(part) for part in np.split(hashes, first[1:])] if len(texts) else []
+                sketches = np.array([_parity(grams) for grams in sets], dtype=np.int64).reshape(-1, len(_SKETCH))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(texts + words.first_row, pa.int64())),
-                                                  pa.array(sets, pa.list_(pa.int64()))], ["node", "grams"])
+                                                  pa.array([grams.astype(np.int64) for grams in sets], pa.list_(pa.int64())),
+                                                  *map(pa.array, sketches.T.copy())], ["node", "grams", *_SKETCH])
 
     return gram_sets
 
@@ -119,7 +136,7 @@ def similar_texts(texts: DataFrame, size: int = WORDS, similarity: float = SIMIL
     members = materialize(keys.join(shared, ["band", "value"]), "buckets")
 
     wanted = members.select("node").distinct()
-    grams = materialize(texts.join(wanted, "node", "left_semi").mapInArrow(_gram_sets(size), "node binary, grams array<bigint>")
+    grams = materialize(texts.join(wanted, "node", "left_semi").mapInArrow(_gram_sets(size), "node binary, grams array<bigint>, " + ", ".join(f"{c} bigint" for c in _SKETCH))
                         .dropDuplicates(["node"]), "grams")
 
     def ordered(one: str, other: str) -> list[Column]:
@@ -132,10 +149,13 @@ def similar_texts(texts: DataFrame, size: int = WORDS, similarity: float = SIMIL
     # What one comparison per bucket has not joined: pairs whose classes still differ.
     placed = members.where("n > 2").join(classes, "node", "left").select("band", "value", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = materialize(placed.join(mixed, ["band", "value"], "left_semi"), "mixed")
-    other = placed.select("band", "value", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    rest = (placed.join(other, ["band", "value"]).where("root < other_root").select(*ordered("node", "other")).distinct()
-            .join(compared, ["a", "b"], "left_anti"))
+    sketches = grams.select("node", F.size("grams").alias("n"), *_SKETCH)
+    placed = materialize(placed.join(mixed, ["band", "value"], "left_semi").join(sketches, "node"), "mixed")
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH])
+    room = (F.col("x.n") + F.col("y.n")) * (1 - similarity) / (1 + similarity) + 1e-9
+    same_bucket = (F.col("x.band") == F.col("y.band")) & (F.col("x.value") == F.col("y.value"))
+    rest = (placed.alias("x").join(placed.alias("y"), same_bucket & (F.col("x.root") < F.col("y.root")) & (differ <= room))
+            .select(*ordered("x.node", "y.node")).distinct().join(compared, ["a", "b"], "left_anti"))
     late = materialize(_alike(rest, grams, similarity), "similar")
     if late.isEmpty():
         return classes, links
