@@ -42,6 +42,8 @@ MARKS = frozenset(("ad ads advert adverts advertisement advertising sponsor spon
                    "related recommended widget toolbar copyright legal disclaimer").split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: A tag or comment that the end of the page cuts off; it is no text.
+_CUT_OFF = re.compile("<[a-zA-Z/!?]")
 ARTICLE = frozenset(("article", "main"))
 
 
@@ -141,6 +143,8 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by line breaks."""
     page = PageReader()
     page.feed(html or "")
+    if _CUT_OFF.match(page.rawdata):
+        page.rawdata = ""
     page.close()
     page.end_block()
     if not page.blocks:
