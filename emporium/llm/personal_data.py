@@ -211,8 +211,10 @@ def fit(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS
             yield pd.DataFrame(rows, columns=["id", "start", "end", "label", "key", "features"])
 
     body = F.col(text).cast("string")
-    drawn = (docs.where(body.rlike(_SOME)).select(F.xxhash64(body).alias("id"), body.alias("text"))
-             .where(F.col("id").isNotNull()).orderBy("id").limit(documents))
+    # One document in twenty with a number is enough to fill the sample from this share of the rows.
+    share = min(1.0, 20 * documents / max(docs.count(), 1))
+    drawn = (docs.select(body.alias("text")).sample(fraction=share, seed=7).where(F.col("text").rlike(_SOME)).limit(documents)
+             .select(F.xxhash64("text").alias("id"), "text"))
     rows = drawn.mapInPandas(read, "id string, start long, end long, label int, key string, features array<int>").collect()
     by_document: dict[str, list[Mention]] = {}
     for row in sorted(rows, key=lambda r: (r.id, r.start, r.label)):

@@ -98,8 +98,10 @@ def parse_record(data: bytes) -> tuple:
 
 def train_dictionary(pages: DataFrame, records: int = TRAINING_RECORDS) -> bytes:
     """A dictionary trained on records drawn evenly from the table; empty when there are too few to learn from."""
+    # A sampled scan sends the driver a bounded number of rows, however many tasks there are.
+    share = min(1.0, 1.2 * records / max(pages.count(), 1))
     drawn = (pages.select("page_id", "url", F.substring(F.col("html").cast("string"), 1, TRAINING_CHARS).alias("html"))
-             .orderBy(F.xxhash64("page_id", "url")).limit(records).collect())
+             .sample(fraction=share, seed=7).limit(records).collect())
     samples = [record(r.page_id, r.url, (r.html or "").encode(), None, "1970-01-01T00:00:00Z") for r in drawn]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
