@@ -3,6 +3,7 @@
     python -m emporium build <exports> [--csv] [--calendar 2016-01-01:2018-12-31]
     python -m emporium query <exports> <query name> [--limit 20]
     python -m emporium explain <exports> <query name>
+    python -m emporium validate|rebuild|monitor <warehouse>
 
 On a cluster, submit this file with ``spark-submit --py-files emporium.zip
 emporium/__main__.py build <exports>``.
@@ -11,6 +12,11 @@ emporium/__main__.py build <exports>``.
 (``spark.checkpoint.dir``) and prints the validation report and the samples;
 it exits with status 1 when an assertion fails.  ``query`` runs one named query;
 ``explain`` prints its formatted physical plan (scans, pushed filters, exchanges).
+
+The last three take the folder of a warehouse that an earlier run stored.
+``validate`` prints the validation report and the assertions and writes nothing;
+``rebuild`` replaces the star schema from stored staging; ``monitor`` prints the
+tables' sizes and the state of each layer.
 """
 
 from __future__ import annotations
@@ -41,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     explain = sub.add_parser("explain", help="print the formatted physical plan of one named query")
     explain.add_argument("exports")
     explain.add_argument("name")
+    for name, text in (("validate", "check a stored warehouse"), ("rebuild", "rebuild the star schema from stored staging"),
+                       ("monitor", "sizes of a stored warehouse's tables and layers")):
+        sub.add_parser(name, help=text).add_argument("warehouse")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -59,6 +68,23 @@ def main(argv: list[str] | None = None) -> int:
         print(f"warehouse: {result.warehouse.root}")
         return 0 if quality.suite_passed(checks) else 1
 
+    if args.command in ("validate", "rebuild", "monitor"):
+        from emporium.plans import jobs, quality
+        from emporium.plans.warehouse import Warehouse
+
+        wh = Warehouse.open(spark, args.warehouse)
+        if args.command == "rebuild":
+            jobs.rebuild_from_staging(wh).show(50, truncate=False)
+            return 0
+        if args.command == "monitor":
+            quality.table_sizes(wh).show(50, truncate=False)
+            quality.layer_status(wh).show(50, truncate=False)
+            return 0
+        jobs.validate(wh).report.show(50, truncate=False)
+        checks = quality.assertions(wh)
+        checks.show(30, truncate=False)
+        return 0 if quality.suite_passed(checks) else 1
+
     from emporium.plans import registry
 
     if args.name.startswith("_") or not hasattr(registry, args.name):

@@ -14,9 +14,9 @@ from emporium import schemas as S
 
 # Well-formed export text per type.  Anything else that is not empty is
 # rejected (becomes NULL) rather than guessed at.
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Case- and accent-insensitive comparison in which trailing spaces still count.
 CI_AI = "UNICODE_CI_AI"
@@ -122,8 +122,3 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int, factor: int
 def ci_ai(c: Column) -> Column:
     """The value under the case- and accent-insensitive collation."""
     return F.collate(c, CI_AI)
-
-
-def binary(c: Column) -> Column:
-    """The value back under plain binary (code point) comparison."""
-    return F.collate(c, "UTF8_BINARY")

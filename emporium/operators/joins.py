@@ -1,10 +1,7 @@
 """Join patterns of the warehouse.
 
-Broadcasts are only forced where the small side has a proven bound (the
-calendar, a lookup list whose size is checked first).  Dimensions that grow
-with the data are joined plainly; adaptive execution turns those into
-broadcasts at run time when their measured size allows, and splits skewed
-partitions otherwise.
+No side is broadcast by hint: adaptive execution broadcasts what it measures to
+be small and splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -14,20 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows for an explicitly broadcast lookup table.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its size is checked to be small, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def lookup_with_fallback(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: str,
                          value: str, out: str, fallback: Column) -> DataFrame:
     """Translate through ``lookup``; a miss keeps ``fallback``.
@@ -35,7 +18,7 @@ def lookup_with_fallback(df: DataFrame, lookup: DataFrame, df_key: Column, looku
     ``lookup`` must hold one row per ``lookup_key``.  Left join, so no row of
     ``df`` is lost.
     """
-    small = maybe_broadcast(lookup.select(F.col(lookup_key).alias("_lk"), F.col(value).alias("_lv")))
+    small = lookup.select(F.col(lookup_key).alias("_lk"), F.col(value).alias("_lv"))
     joined = df.join(small, df_key == F.col("_lk"), "left")
     return joined.withColumn(out, F.when(F.col("_lk").isNotNull(), F.col("_lv")).otherwise(fallback)) \
         .drop("_lk", "_lv")

@@ -63,9 +63,6 @@ def with_dense_key(df: DataFrame, order_by: Sequence[str | Column], name: str) -
 
 POSITION_COLUMNS = ("_file", "_row")
 
-# Up to this many files, a table's per-file offsets are collected and broadcast.
-MAX_OFFSET_FILES = 100_000
-
 
 def in_key_order(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Range-partition on ``key`` and sort within partitions, so written files hold consecutive key ranges."""
@@ -81,21 +78,19 @@ def with_positions(stored: DataFrame) -> DataFrame:
 def file_offsets(stored: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """Per file of a table written in key order: the number of rows in earlier files.
 
-    Files are taken in the order the writer numbered them (``part-<n>``).  The
-    key ranges of consecutive files must not overlap; when they do (an append
-    added files out of order, or the table was never written in key order),
-    ``None`` is returned and callers fall back to :func:`with_dense_key`.
+    Files are taken in the order of their first keys; rows inside a file are
+    sorted, as every staging write leaves them.  Key ranges must not overlap;
+    when they do (an append added keys between stored ones), ``None`` is
+    returned and callers sort the rows with :func:`with_dense_key` instead.
+    Both ways give the same keys.
     Reads only the key columns; the result has one row per file, collected and
     broadcast, so its size is bounded by the file listing.
     """
     spark = stored.sparkSession
-    if len(stored.inputFiles()) > MAX_OFFSET_FILES:
-        return None
     located = stored.select(F.col("_metadata.file_path").alias("_file"), F.struct(*key).alias("_k"))
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_lo"),
                                             F.max("_k").alias("_hi"))
-    part = F.regexp_extract(F.element_at(F.split("_file", "/"), -1), r"^part-(\d+)", 1).try_cast("long")
-    w = Window.orderBy(part, F.col("_file"))
+    w = Window.orderBy("_lo", "_file")
     checked = per_file.select(
         "_file", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"), (F.lag("_hi").over(w) >= F.col("_lo")).alias("_overlap"))

@@ -48,6 +48,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
 
 
+def listed(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """(name, length, modification time) of what lies in a folder, or of a single file; empty if there is no such path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path))
+
+
 def release(df: DataFrame) -> None:
     """Delete the scratch folders that ``df`` reads; call once its result is stored."""
     files = df.inputFiles()

@@ -14,16 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.scalars import ci_ai, date_key, day_name, exact_mean, month_name
+from emporium.functions.scalars import ci_ai, date_key, day_name, month_name
 from emporium.operators.aggregates import greatest_ci
 from emporium.operators.joins import lookup_with_fallback
 from emporium.operators.keys import POSITION_COLUMNS, dense_key, with_dense_key
+from emporium.operators.storage import materialize
 
 DEFAULT_CALENDAR = (dt.date(2016, 1, 1), dt.date(2018, 12, 31))
 
-# The calendar is broadcast into every report join; this bounds its size.
-MAX_CALENDAR_DAYS = 200 * 366
-
 
 def _positions(df: DataFrame) -> list[str]:
     """The position columns ``df`` carries from stored staging, if any."""
@@ -78,8 +76,6 @@ def date_series(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
     if start > end:
         raise ValueError(f"calendar start {start} is after its end {end}")
-    if (end - start).days + 1 > MAX_CALENDAR_DAYS:
-        raise ValueError("calendar range too long to broadcast")
     bounds = spark.range(1).select(F.lit(start).alias("s"), F.lit(end).alias("e"))
     return bounds.select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("full_date"))
 
@@ -103,12 +99,15 @@ def dim_geography(geolocation: DataFrame) -> DataFrame:
     places.  City and state are each the greatest under case- and
     accent-insensitive order, chosen independently.
     """
-    zip_col = "geolocation_zip_code_prefix"
-    coords = geolocation.groupBy(zip_col).agg(
-        exact_mean(F.col("geolocation_lat"), 8, 8).cast("decimal(12,8)").alias("avg_latitude"),
-        exact_mean(F.col("geolocation_lng"), 8, 8).cast("decimal(12,8)").alias("avg_longitude"))
-    city = greatest_ci(geolocation, [zip_col], "geolocation_city", "city")
-    state = greatest_ci(geolocation, [zip_col], "geolocation_state", "state")
+    zip_col, lat, lng = "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"
+    # The points are read once, into one row per zip and spelling; the rest works on those.
+    spelled = materialize(geolocation.groupBy(zip_col, "geolocation_city", "geolocation_state").agg(
+        F.sum(lat).alias("lat"), F.count(lat).alias("lat_n"), F.sum(lng).alias("lng"), F.count(lng).alias("lng_n")), "geography")
+    coords = spelled.groupBy(zip_col).agg(*[
+        F.round(F.try_divide(F.sum(c).cast("decimal(28,8)"), F.sum(f"{c}_n").cast("decimal(20,0)")), 8)
+        .cast("decimal(12,8)").alias(name) for c, name in (("lat", "avg_latitude"), ("lng", "avg_longitude"))])
+    city = greatest_ci(spelled, [zip_col], "geolocation_city", "city")
+    state = greatest_ci(spelled, [zip_col], "geolocation_state", "state")
     rows = (coords.join(city, zip_col).join(state, zip_col)
             .select(F.col(zip_col).alias("zip_code_prefix"), "city", "state", "avg_latitude",
                     "avg_longitude"))

@@ -29,6 +29,8 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     summed; day counts are calendar days from the purchase date and NULL when a
     date is missing; the late flag compares full timestamps.
     """
+    # The key comes from the row's stored place, which need not travel through the joins.
+    orders = dense_key(orders, ["order_id"], "order_key", offsets)
     with_items = join_child_totals(
         orders, items, ["order_id"],
         {"total_items": F.count(F.lit(1)).cast("int"),
@@ -42,8 +44,8 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimate = F.col("order_estimated_delivery_date")
-    rows = keyed.select(
-        "order_id", "customer_key", "order_status",
+    return keyed.select(
+        "order_key", "order_id", "customer_key", "order_status",
         date_key(purchase).alias("purchase_date_key"),
         date_key(F.col("order_approved_at")).alias("approved_date_key"),
         date_key(F.col("order_delivered_carrier_date")).alias("delivered_carrier_date_key"),
@@ -55,19 +57,17 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
         F.col("total_payment").cast("decimal(12,2)").alias("total_payment"),
         F.datediff(F.to_date(delivered), F.to_date(purchase)).alias("actual_delivery_days"),
         F.datediff(F.to_date(estimate), F.to_date(purchase)).alias("estimated_delivery_days"),
-        F.when(delivered > estimate, 1).otherwise(0).cast("int").alias("is_late_delivery"),
-        *_positions(keyed))
-    return dense_key(rows, ["order_id"], "order_key", offsets)
+        F.when(delivered > estimate, 1).otherwise(0).cast("int").alias("is_late_delivery"))
 
 
 def fact_order_items(items: DataFrame, products: DataFrame, sellers: DataFrame,
                      offsets: DataFrame | None = None) -> DataFrame:
     """One row per staged item; product and seller ids become nullable keys."""
+    items = dense_key(items, ["order_id", "order_item_id"], "item_key", offsets)
     with_product = resolve_key(items, products, "product_id", "product_key")
     with_seller = resolve_key(with_product, sellers, "seller_id", "seller_key")
-    rows = with_seller.select("order_id", "order_item_id", "product_key", "seller_key",
-                              "shipping_limit_date", "price", "freight_value", *_positions(with_seller))
-    return dense_key(rows, ["order_id", "order_item_id"], "item_key", offsets)
+    return with_seller.select("item_key", "order_id", "order_item_id", "product_key", "seller_key",
+                              "shipping_limit_date", "price", "freight_value")
 
 
 def fact_payments(payments: DataFrame, offsets: DataFrame | None = None) -> DataFrame:

@@ -8,10 +8,10 @@ collation rules as the views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.scalars import ci_ai, exact_mean
+from emporium.functions.scalars import ci_ai, exact_mean, exact_ratio
 from emporium.operators.keys import with_dense_key
 from emporium.plans.dimensions import category_lookup
 from emporium.plans.reports import calendar_lookup, category_label, is_live
@@ -61,19 +61,19 @@ def delivery_days_quantiles_approx(fact_orders: DataFrame, dim_customers: DataFr
 def seller_delivery_performance(fact_orders: DataFrame, fact_items: DataFrame,
                                 dim_sellers: DataFrame) -> DataFrame:
     """Late-delivery rate per seller over delivered orders, each order once per seller."""
-    pairs = (fact_items.where(F.col("seller_key").isNotNull()).select("seller_key", "order_id").distinct()
-             .join(dim_sellers.select("seller_key", "seller_id", "seller_state"), "seller_key"))
+    pairs = fact_items.where(F.col("seller_key").isNotNull()).select("seller_key", "order_id").distinct()
     delivered = fact_orders.where(F.col("order_status") == "delivered").select(
         "order_id", "is_late_delivery", "actual_delivery_days")
     joined = pairs.join(delivered, "order_id")
     late = F.sum("is_late_delivery")
     n = F.count(F.lit(1))
-    return (joined.groupBy("seller_key", "seller_id", "seller_state").agg(
+    return (joined.groupBy("seller_key").agg(
         n.alias("delivered_orders"),
         late.cast("long").alias("late_orders"),
         F.round(F.try_divide(late.cast("decimal(20,0)") * 100, n.cast("decimal(20,0)")), 1)
         .cast("decimal(22,1)").alias("late_pct"),
         exact_mean(F.col("actual_delivery_days"), 1).cast("decimal(22,1)").alias("avg_delivery_days"))
+        .join(dim_sellers.select("seller_key", "seller_id", "seller_state"), "seller_key")
         .select("seller_id", "seller_state", "delivered_orders", "late_orders", "late_pct", "avg_delivery_days")
         .orderBy("seller_id"))
 
@@ -204,13 +204,14 @@ def seller_monthly_revenue(fact_items: DataFrame, dim_sellers: DataFrame, fact_o
     """
     live = (fact_orders.where(is_live(F.col("order_status"))).select("order_id", "purchase_date_key")
             .join(calendar_lookup(dim_date, "year", "month"), F.col("purchase_date_key") == F.col("date_key")))
-    items = (fact_items.join(dim_sellers.select("seller_key", "seller_id", "seller_state"), "seller_key")
-             .join(live, "order_id"))
-    return (items.groupBy("seller_id", "seller_state", "year", "month").agg(
+    items = fact_items.where(F.col("seller_key").isNotNull()).join(live, "order_id")
+    return (items.groupBy("seller_key", "year", "month").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
         F.sum("price").cast("decimal(20,2)").alias("revenue"),
         F.sum("freight_value").cast("decimal(20,2)").alias("freight"))
+        .join(dim_sellers.select("seller_key", "seller_id", "seller_state"), "seller_key")
+        .select("seller_id", "seller_state", "year", "month", "orders", "items", "revenue", "freight")
         .orderBy("seller_id", "year", "month"))
 
 
@@ -278,3 +279,64 @@ def customer_repeat_gaps(fact_orders: DataFrame, dim_customers: DataFrame) -> Da
         F.max("gap_days").alias("max_gap_days"),
         F.count_if(F.col("gap_days") <= 30).alias("within_30_days"))
         .orderBy("state"))
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def great_circle_km(lat: Column, lng: Column, other_lat: Column, other_lng: Column) -> Column:
+    """The distance between two points on a sphere of the earth's size; the same either way round."""
+    a, b = F.radians(lat.cast("double")), F.radians(other_lat.cast("double"))
+    across = F.radians((lng - other_lng).cast("double"))
+    half_chord = F.pow(F.sin((a - b) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(across / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half_chord > 1, 1.0).otherwise(half_chord)))
+
+
+def seller_customer_distance(fact_orders: DataFrame, fact_items: DataFrame, dim_customers: DataFrame,
+                             dim_sellers: DataFrame, dim_geography: DataFrame) -> DataFrame:
+    """How far each order travels from each of its sellers, and whether distance explains delivery time.
+
+    One row per order and seller.  Points are the mean coordinates of the zip
+    prefixes; a zip without any gives no distance.  Every row also carries its
+    customer state's number of measured deliveries and the correlation of
+    distance and delivery days over them, null where either never varies.
+    """
+    def points(prefix: str) -> DataFrame:
+        return dim_geography.select(F.col("zip_code_prefix").alias(f"{prefix}_zip"), F.col("avg_latitude").alias(f"{prefix}_lat"),
+                                    F.col("avg_longitude").alias(f"{prefix}_lng"))
+
+    # Points are looked up per seller and per customer, not per item.
+    sellers = (dim_sellers.select("seller_key", "seller_id", F.col("seller_zip_code_prefix").alias("seller_zip"))
+               .join(points("seller"), "seller_zip", "left").drop("seller_zip"))
+    customers = (dim_customers.select("customer_key", "customer_state", F.col("customer_zip_code_prefix").alias("customer_zip"))
+                 .join(points("customer"), "customer_zip", "left").drop("customer_zip"))
+    orders = fact_orders.select("order_id", "customer_key", "order_status", "actual_delivery_days").join(customers, "customer_key")
+    sold = fact_items.where(F.col("seller_key").isNotNull()).select("order_id", "seller_key").distinct()
+    distance = great_circle_km(F.col("seller_lat"), F.col("seller_lng"), F.col("customer_lat"), F.col("customer_lng"))
+    rows = (sold.join(orders, "order_id").join(sellers, "seller_key")
+            .select("order_id", "seller_id", "customer_state", distance.alias("distance_km"), "actual_delivery_days", "order_status"))
+
+    km, days = F.col("distance_km"), F.col("actual_delivery_days").cast("double")
+    measured = (F.col("order_status") == "delivered") & km.isNotNull() & days.isNotNull()
+    x, y = F.when(measured, km), F.when(measured, days)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    states = rows.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count(x).alias("state_deliveries"), F.when(varies, F.covar_pop(x, y) / F.nullif(F.stddev_pop(x) * F.stddev_pop(y), F.lit(0.0)))
+        .alias("state_correlation"))
+    return (rows.join(states, F.col("customer_state").eqNullSafe(F.col("state")))
+            .select("order_id", "seller_id", "customer_state", "distance_km", "actual_delivery_days", "state_deliveries", "state_correlation"))
+
+
+def review_comment_coverage(fact_reviews: DataFrame) -> DataFrame:
+    """Per month and score: how many reviews say something, and how long their messages are.
+
+    A title or a message counts, even a single space.  Reviews without a date or
+    a score are groups of their own.
+    """
+    created, message = F.col("review_creation_date"), F.col("review_comment_message")
+    written = F.count(F.coalesce("review_comment_title", message))
+    return (fact_reviews.groupBy(F.year(created).alias("year"), F.month(created).alias("month"), "review_score")
+            .agg(F.count("*").alias("reviews"), written.alias("with_comment"),
+                 exact_ratio(written, F.count("*"), 1, factor=100).cast("decimal(22,1)").alias("comment_pct"),
+                 exact_mean(F.length(message), 2).cast("decimal(22,2)").alias("avg_message_length"))
+            .orderBy("year", "month", "review_score"))

@@ -13,17 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium import schemas as S
+from emporium.operators.storage import listed
 from emporium.plans import insights, jobs, lineage, quality, reports
 from emporium.plans.warehouse import Warehouse
 from emporium.session import fresh_folder
 from emporium.streaming.orders import OrderStreamJob, run_order_stream
 
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple, Warehouse] = {}
+
+
+def warehouse_key(spark: SparkSession, raw_dir: str) -> tuple:
+    """What a shared warehouse stands for: the application, the folder and its export files as they are now."""
+    raw_dir = raw_dir.rstrip("/")
+    files = [tuple(listed(spark, f"{raw_dir}/{spec.raw_name}.parquet")) for spec in S.ALL_TABLES]
+    return spark.sparkContext.applicationId, raw_dir, tuple(files)
 
 
 def session_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The warehouse shared by this application's queries over ``raw_dir``."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
+    """The warehouse shared by this application's queries over ``raw_dir``, while its exports stay the same."""
+    key = warehouse_key(spark, raw_dir)
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = Warehouse.fresh(spark, raw_dir)
     return _WAREHOUSES[key]
@@ -111,10 +119,6 @@ def dim_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return session_warehouse(spark, raw_dir).table("dim_sellers")
 
 
-def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return session_warehouse(spark, raw_dir).table("dim_date")
-
-
 def dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
     return session_warehouse(spark, raw_dir).table("dim_geography")
 
@@ -347,6 +351,16 @@ def customer_repeat_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.customer_repeat_gaps(t("fact_orders"), t("dim_customers"))
 
 
+def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = session_warehouse(spark, raw_dir).table
+    return insights.seller_customer_distance(t("fact_orders"), t("fact_order_items"), t("dim_customers"), t("dim_sellers"),
+                                             t("dim_geography"))
+
+
+def review_comment_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.review_comment_coverage(session_warehouse(spark, raw_dir).table("fact_reviews"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_orders(spark: SparkSession, raw_dir: str) -> OrderStreamJob:

@@ -29,12 +29,8 @@ def is_live(status: Column) -> Column:
 
 
 def calendar_lookup(dim_date: DataFrame, *cols: str) -> DataFrame:
-    """The calendar's ``date_key`` and ``cols``, marked for broadcast.
-
-    Its size is bounded by the calendar's date range (at most
-    ``dimensions.MAX_CALENDAR_DAYS`` rows), not by the data.
-    """
-    return F.broadcast(dim_date.select("date_key", *cols))
+    """The calendar's ``date_key`` and ``cols``; Spark broadcasts it by its size."""
+    return dim_date.select("date_key", *cols)
 
 
 def _sum_dec(c: Column, precision: int, scale: int = 2) -> Column:
@@ -109,21 +105,24 @@ def _weighted_item_measures() -> dict[str, Column]:
     }
 
 
+_SELLER_COLUMNS = ("seller_key", "seller_id", "seller_city", "seller_state")
+
+
 def seller_performance(fact_items: DataFrame, dim_sellers: DataFrame,
                        fact_reviews: DataFrame) -> DataFrame:
     """Seller scoreboard over items of every order status (reviews multiply items)."""
-    items = (fact_items.join(dim_sellers.select("seller_key", "seller_id", "seller_city", "seller_state"),
-                             "seller_key")
-             .join(review_weights(fact_reviews), "order_id", "left"))
+    items = fact_items.where(F.col("seller_key").isNotNull()).join(review_weights(fact_reviews), "order_id", "left")
+    sellers = dim_sellers.select("seller_key", "seller_id", "seller_city", "seller_state")
     m = _weighted_item_measures()
-    return (items.groupBy("seller_key", "seller_id", "seller_city", "seller_state").agg(
+    sums = items.groupBy("seller_key").agg(
         F.count_distinct("order_id").alias("total_orders"),
         m["revenue"].alias("total_revenue"),
         m["avg_price"].alias("avg_item_price"),
         m["freight"].alias("total_freight"),
         m["pairs"].alias("total_items_sold"),
         m["avg_score"].alias("avg_review_score"))
-        .orderBy(F.desc("total_revenue"), F.asc("seller_id")))
+    return (sums.join(sellers, "seller_key").select(*_SELLER_COLUMNS, *sums.columns[1:])
+            .orderBy(F.desc("total_revenue"), F.asc("seller_id")))
 
 
 def category_label(english: Column) -> Column:

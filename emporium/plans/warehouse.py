@@ -1,13 +1,15 @@
 """A warehouse: a folder of Parquet tables plus the views published over them.
 
-Layout: ``<root>/<table name>/part-*.parquet`` for the nine staging tables
-(``stg_*``), five dimensions (``dim_*``) and four facts (``fact_*``).  Views
-(``vw_*``) are not stored; they are published as session views, and every
-stored table is also registered under its own name for ad-hoc SQL.
+Layout: ``<root>/<table name>/build-<n>/part-*.parquet`` for the nine staging
+tables (``stg_*``), five dimensions (``dim_*``) and four facts (``fact_*``).
+Replacing a table writes its next build; the newest complete build is the
+table, so frames read from an earlier one stay valid.  Views (``vw_*``) are not
+stored; they are published as session views, and every stored table is also
+registered under its own name for ad-hoc SQL.  :meth:`Warehouse.open` does both
+for a warehouse stored by an earlier session.
 
 Tables are built on demand: :meth:`Warehouse.table` returns a stored table,
-building it (and whatever it is built from) first if this warehouse has not
-stored it yet.  Staging loads never truncate: loading into an existing staging
+building it (and whatever it is built from) first only if none is stored.  Staging loads never truncate: loading into an existing staging
 table appends only keys not yet stored (the keyless geolocation table takes
 every row again).  Dimensions and facts are replaced in full.
 """
@@ -21,12 +23,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from emporium import schemas as S
 from emporium.operators.dedup import append_new_keys
 from emporium.operators.keys import file_offsets, in_key_order, with_positions
-from emporium.operators.storage import materialize, write_table
+from emporium.operators.storage import is_complete, listed, materialize, write_table
 from emporium.plans import dimensions, facts, reports
 from emporium.plans.dimensions import DEFAULT_CALENDAR
 from emporium.plans.staging import cleaned, load, typed
@@ -75,23 +76,43 @@ class Warehouse:
         """A new, empty warehouse in the shared folder."""
         return cls(spark, fresh_folder(spark, "warehouse"), raw_dir, **kwargs)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, raw_dir: str | None = None, **kwargs) -> "Warehouse":
+        """A stored warehouse, with its tables and the analytical views published in this session."""
+        wh = cls(spark, root, raw_dir, **kwargs)
+        missing = [n for n in S.DIMENSION_NAMES + S.FACT_NAMES if not wh.exists(n)]
+        if missing:
+            raise ValueError(f"{root} is not a built warehouse: it has no {', '.join(missing)}")
+        for name in S.STAGING_NAMES + S.DIMENSION_NAMES + S.FACT_NAMES:
+            if wh.exists(name):
+                wh.read(name).createOrReplaceTempView(name)
+        for name in S.VIEW_NAMES:
+            wh.view(name)
+        return wh
+
     # ------------------------------------------------------------ storage
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _builds(self, name: str) -> list[str]:
+        """The folders of a table's builds, oldest first."""
+        return [f"{self.root}/{name}/{entry}" for entry, *_ in listed(self.spark, f"{self.root}/{name}") if entry.startswith("build-")]
+
+    def path(self, name: str) -> str | None:
+        """The folder of the table's newest complete build; None if it was never stored."""
+        return next((folder for folder in reversed(self._builds(name)) if is_complete(self.spark, folder)), None)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.path(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        folder = self.path(name)
+        if folder is None:
+            raise ValueError(f"{self.root} has no table {name}")
+        return self.spark.read.parquet(folder)
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-        write_table(df, self.path(name), mode)
+        """Store a table: as its next build, or appended to the current one."""
+        current = self.path(name) if mode == "append" else None
+        write_table(df, current or f"{self.root}/{name}/build-{len(self._builds(name)):06d}", mode)
         self._built.add(name)
         stored = self.read(name)
         stored.createOrReplaceTempView(name)
@@ -121,11 +142,16 @@ class Warehouse:
     # ------------------------------------------------------------ staging
 
     def create_if_absent(self, spec: S.TableSpec) -> DataFrame:
-        """Create the empty, typed staging table of ``spec``; an existing table is left alone."""
+        """Create the empty, typed staging table of ``spec``; an existing table is left alone.
+
+        The table counts as not loaded: its export is loaded when it is first used.
+        """
         name = spec.staging_name
-        if not self.exists(name):
-            self.write(self.spark.createDataFrame([], spec.staging_schema), name)
-        return self.read(name)
+        with self._lock(name):
+            if not self.exists(name):
+                self.write(self.spark.createDataFrame([], spec.staging_schema), name)
+                self._built.discard(name)
+            return self.read(name)
 
     def load_staging(self, spec: S.TableSpec, raw: DataFrame | None = None) -> DataFrame:
         """Load an export into its staging table without ever truncating it.
@@ -154,13 +180,16 @@ class Warehouse:
         else:
             new_rows = typed(raw, spec, keep_order=False)
         staged = materialize(new_rows, f"append-{name}")
-        return self.write(staged, name, mode="append")
+        # Appended files are sorted like the stored ones, so positions still give keys.
+        return self.write(in_key_order(staged, spec.key) if spec.key else staged, name, mode="append")
 
     def staging(self, name: str) -> DataFrame:
         """Stored staging table ``name``, loaded from its export first if absent."""
         with self._lock(name):
-            if name not in self._built and not self.exists(name):
-                self.load_staging(S.BY_STAGING_NAME[name])
+            spec = S.BY_STAGING_NAME[name]
+            has_export = self.raw_dir is not None or spec.raw_name in self.export_paths
+            if name not in self._built and (not self.exists(name) or (has_export and self.read(name).isEmpty())):
+                self.load_staging(spec)
             self._built.add(name)
         return self.read(name)
 
@@ -212,20 +241,20 @@ class Warehouse:
             return self.write(self._builders()[name](), name)
 
     def table(self, name: str) -> DataFrame:
-        """Stored table ``name``, built first if this warehouse has not built it yet."""
+        """Stored table ``name``, built first only if it is not stored; see :meth:`build` to replace it."""
         if name.startswith("stg_"):
             return self.staging(name)
         with self._lock(name):
-            if name not in self._built:
+            if name not in self._built and not self.exists(name):
                 self.build(name)
         return self.read(name)
 
     # ------------------------------------------------------------ views
 
     def view(self, name: str) -> DataFrame:
-        """Analytical view ``name``, published on first use."""
+        """Analytical view ``name``; its name in SQL stands for this warehouse from now on."""
         if name in self.views:
-            return self.views[name]
+            return self.publish(self.views[name], name)
         t = self.table
         definitions = {
             "vw_monthly_revenue": lambda: reports.monthly_revenue(t("fact_orders"), t("dim_date")),
@@ -271,11 +300,11 @@ class Warehouse:
             self.view(name)
 
     def stored_files(self) -> DataFrame:
-        """``(table_name, path, length)`` for every Parquet data file under the root."""
-        files = (self.spark.read.format("binaryFile")
-                 .option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "*.parquet")
-                 .load(self.root)
-                 .select("path", "length"))
-        table = F.element_at(F.split(F.col("path"), "/"), -2)
+        """``(table_name, path, length)`` for every data file of the current tables."""
+        folders = [f for f in map(self.path, S.STAGING_NAMES + S.DIMENSION_NAMES + S.FACT_NAMES) if f]
+        if not folders:
+            return self.spark.createDataFrame([], "table_name string, path string, length long")
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .load(folders).select("path", "length"))
+        table = F.element_at(F.split(F.col("path"), "/"), -3)
         return files.select(table.alias("table_name"), "path", "length")

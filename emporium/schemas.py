@@ -156,7 +156,6 @@ ALL_TABLES: tuple[TableSpec, ...] = (
     GEOLOCATION, CATEGORY_TRANSLATION)
 
 BY_STAGING_NAME = {t.staging_name: t for t in ALL_TABLES}
-BY_RAW_NAME = {t.raw_name: t for t in ALL_TABLES}
 
 STAGING_NAMES = [t.staging_name for t in ALL_TABLES]
 DIMENSION_NAMES = ["dim_customers", "dim_products", "dim_sellers", "dim_date", "dim_geography"]

@@ -5,19 +5,15 @@ position and are read as text; typing happens later, leniently.  Besides the
 data, every row carries ``_order``, a sortable struct that reproduces the order
 in which the rows appear in the export:
 
-    (position of the path in the list, rank of the file, block start, row in block)
+    (position of the path in the list, path of the file, block start, row in block)
 
 For Parquet the row comes from ``_metadata.row_index``; CSV has no row index,
 so the split's start offset plus ``monotonically_increasing_id()`` (which rises
 within one split) gives the same order.  Capturing the order on the scan keeps
 "the first row wins" deterministic however the file is split into tasks.
 
-Files are ordered by path.  A path that names a single file needs no ranking;
-otherwise each file's rank comes from a small table with one row per file,
-joined by broadcast.  Its size is bounded by the file listing that Spark
-already holds on the driver, and it keeps a short int instead of a path string
-in every row that the de-duplication shuffles.  The path itself stays available
-as ``_src_file`` for lineage; column pruning drops it everywhere else.
+Files are ordered by path.  The path also stays available as ``_src_file`` for
+lineage; column pruning drops it everywhere else.
 """
 
 from __future__ import annotations
@@ -25,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.schemas import TableSpec
@@ -34,28 +30,11 @@ ORDER = "_order"
 SOURCE_FILE = "_src_file"
 
 
-# Up to this many files per export path, files are ranked through a broadcast
-# table (about 100 bytes per file); beyond it the path itself orders the rows.
-MAX_RANKED_FILES = 100_000
-
-
 def _with_order(df: DataFrame, spec: TableSpec, position: int, block, row) -> DataFrame:
     """Add ``_order`` (and ``_src_file``) to one path's rows; ``block`` and ``row`` are columns."""
     located = df.select(*spec.column_names, F.col("_metadata.file_path").alias(SOURCE_FILE),
                         block.alias("_block"), row.alias("_row"))
-    # The file field is text in every case, so parts read in different ways still union;
-    # ranks are zero-padded so that they sort as numbers.
-    n_files = len(df.inputFiles())
-    if n_files <= 1:
-        file_order = F.lit("")
-    elif n_files <= MAX_RANKED_FILES:
-        files = located.select(SOURCE_FILE).distinct()
-        ranks = files.select(SOURCE_FILE, F.row_number().over(Window.orderBy(SOURCE_FILE)).alias("_file_rank"))
-        located = located.join(F.broadcast(ranks), SOURCE_FILE)
-        file_order = F.lpad(F.col("_file_rank").cast("string"), 10, "0")
-    else:
-        file_order = F.col(SOURCE_FILE)
-    order = F.struct(F.lit(position).alias("part"), file_order.alias("file"),
+    order = F.struct(F.lit(position).alias("part"), F.col(SOURCE_FILE).alias("file"),
                      F.col("_block").alias("block"), F.col("_row").alias("row"))
     return located.select(*spec.column_names, order.alias(ORDER), SOURCE_FILE)
 
@@ -104,8 +83,3 @@ def read_export(spark: SparkSession, paths: str | Sequence[str], spec: TableSpec
     if fmt == "csv":
         return read_csv_export(spark, paths, spec, multiline=multiline)
     raise ValueError(f"unsupported export format: {fmt}")
-
-
-def export_path(raw_dir: str, spec: TableSpec) -> str:
-    """Location of a table's export inside a folder of Parquet exports."""
-    return f"{raw_dir.rstrip('/')}/{spec.raw_name}.parquet"

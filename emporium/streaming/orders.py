@@ -20,9 +20,8 @@ late rows for an old month still land in it.
 
 Per batch, the conversion, the report partials and the writes grow with the
 batch only.  "Stored keys win" needs the ids already stored: the batch's new
-ids are anti-joined with the ``order_id`` column of the earlier slices (an
-insert-only merge; Spark's runtime Bloom filter trims that side before the
-shuffle).  Report partials hold one row per group and batch, so reading a
+ids are anti-joined with those of the earlier slices, which are first cut down
+to the ids that the batch has.  Report partials hold one row per group and batch, so reading a
 report costs (groups x batches), independent of the order volume; compacting
 the partials of committed batches (:meth:`OrderStreamJob.compact`) keeps that
 bounded on a long-running stream.  A compaction is read only once its write has
@@ -36,12 +35,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from emporium import schemas as S
 from emporium.functions.scalars import date_key, exact_ratio
 from emporium.operators.dedup import first_per_key
-from emporium.operators.storage import is_complete, materialize
+from emporium.operators.storage import is_complete, listed, materialize
 from emporium.plans.reports import is_live
 from emporium.plans.staging import clean_orders, typed
 from emporium.plans.warehouse import Warehouse
@@ -55,7 +53,10 @@ DELIVERY_KEYS = ["state", "year", "month"]
 
 
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order export rows as a stream, with their file order.
+    """Order export rows as a stream, in the order in which their files arrived.
+
+    The order within a batch is the order across batches, so how files are
+    divided into batches does not decide which row of an id comes first.
 
     ``source`` is a folder (or glob) of Parquet export files; new files are
     picked up as they arrive, oldest first.
@@ -65,7 +66,7 @@ def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
     return rows.select(*S.ORDERS.column_names, F.struct(
-        F.lit(0).alias("part"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("part"), F.col("_metadata.file_path").alias("file"),
         F.lit(0).cast("long").alias("block"), F.col("_metadata.row_index").alias("row")).alias(ORDER))
 
 
@@ -80,10 +81,9 @@ class OrderStreamStore:
         return f"{self.root}/{name}"
 
     def slices(self, name: str, before: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        if not any(is_complete(self.spark, f"{self.path(name)}/{entry}") for entry, *_ in listed(self.spark, self.path(name))):
             return None
+        df = self.spark.read.parquet(self.path(name))
         return df.where(F.col(BATCH) < before) if before is not None else df
 
     def write_slice(self, df: DataFrame, name: str, batch_id: int) -> None:
@@ -98,14 +98,9 @@ class OrderStreamStore:
         half way is never read.
         """
         folder = self.path(f"{name}{COMPACTED}")
-        try:
-            found = self.spark.read.parquet(folder).select(THROUGH).distinct().collect()
-        except AnalysisException:
-            return None
-        for through in sorted((r[0] for r in found), reverse=True):
-            if is_complete(self.spark, f"{folder}/{THROUGH}={through}"):
-                return through
-        return None
+        done = [int(entry.removeprefix(f"{THROUGH}=")) for entry, *_ in listed(self.spark, folder)
+                if entry.startswith(f"{THROUGH}=") and is_complete(self.spark, f"{folder}/{entry}")]
+        return max(done, default=None)
 
     def partials(self, name: str) -> DataFrame | None:
         """Report partials of ``name``: the newest compaction plus every later batch slice."""
@@ -144,7 +139,7 @@ class OrderStreamStore:
 
 def _monthly_partials(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     live = facts.where(is_live(F.col("order_status")))
-    joined = live.join(F.broadcast(calendar.select("date_key", "year", "month", "month_name")),
+    joined = live.join(calendar.select("date_key", "year", "month", "month_name"),
                        F.col("purchase_date_key") == F.col("date_key"))
     return joined.groupBy("year", "month", "month_name").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -155,7 +150,7 @@ def _monthly_partials(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _delivery_partials(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     delivered = facts.where((F.col("order_status") == "delivered") & F.col("state").isNotNull())
-    joined = delivered.join(F.broadcast(calendar.select("date_key", "year", "month")),
+    joined = delivered.join(calendar.select("date_key", "year", "month"),
                             F.col("purchase_date_key") == F.col("date_key"))
     return joined.groupBy("state", "year", "month").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -223,7 +218,8 @@ class OrderStreamJob:
         firsts = first_per_key(typed(batch, S.ORDERS), ["order_id"]).select(*S.ORDERS.column_names)
         earlier = self.store.slices("stg_orders", before=batch_id)
         if earlier is not None:
-            firsts = firsts.join(earlier.select("order_id"), "order_id", "left_anti")
+            known = earlier.select("order_id").join(firsts.select("order_id"), "order_id", "left_semi")
+            firsts = firsts.join(known, "order_id", "left_anti")
         self.store.write_slice(firsts, "stg_orders", batch_id)
         new_orders = self.store.slices("stg_orders").where(F.col(BATCH) == batch_id).drop(BATCH)
         facts = self.order_facts(new_orders)
