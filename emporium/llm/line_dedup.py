@@ -56,7 +56,7 @@ def _side(name: str) -> _Set:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, _BLANKS, " " * len(_BLANKS)), " "), "")
+    return F.array_remove(F.split(text, f"[ {_BLANKS}]+"), "")
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -68,9 +68,9 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _rarity(docs: DataFrame, text: str) -> Column:
     """A constant array: for each group of words, how frequent they are, from 0 (rare) to 127."""
-    body = F.lower(F.translate(F.col(text).cast("string"), "\n", " "))
+    words = docs.select(F.explode(F.split(F.lower(F.col(text).cast("string")), f"[ \n{_BLANKS}]+")).alias("word")).where("word != ''")
     group = F.xxhash64("word").bitwiseAND(FREQUENCY_GROUPS - 1)
-    counts = dict(docs.select(F.explode(_words(body)).alias("word")).groupBy(group.alias("group")).agg(F.count("*").alias("n")).collect())
+    counts = dict(words.groupBy(group.alias("group")).agg(F.count("*").alias("n")).collect())
     # Two steps for every doubling keep any count below 128.
     steps = ",".join(str(int(2 * math.log2(1 + counts.get(group, 0)))) for group in range(FREQUENCY_GROUPS))
     return F.split(F.lit(steps), ",").cast("array<bigint>")
