@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium import schemas as S
-from emporium.functions.scalars import rejected
+from emporium.functions.scalars import convert, rejected
 from emporium.operators.aggregates import labelled_counts, union_all
 from emporium.operators.joins import anti_orphans
-from emporium.plans.staging import typed
 
 
 def _one_pass(df: DataFrame, checks: dict[str, Column], label: str, value: str) -> DataFrame:
@@ -232,27 +231,21 @@ def dedup_summary(raw_by_spec: dict[S.TableSpec, DataFrame]) -> DataFrame:
     earlier row: the rows beyond the first of each distinct raw row.  Keys
     compare after conversion, as the load compares them.
     """
-    measures = []
+    parts = []
     for spec, raw in raw_by_spec.items():
-        data = raw.select(*spec.column_names)
-
-        def measure(df: DataFrame, metric: str, spec=spec) -> DataFrame:
-            return df.agg(F.count(F.lit(1)).alias("value")).select(
-                F.lit(spec.staging_name).alias("tbl"), F.lit(metric).alias("metric"), "value")
-
-        measures.append(measure(data, "raw_rows"))
         if spec.key:
-            keys = typed(raw, spec, keep_order=False).select(*spec.key).distinct()
-            measures.append(measure(keys, "loaded_rows"))
-            measures.append(measure(data.distinct(), "distinct_rows"))
-    metrics = ["raw_rows", "loaded_rows", "distinct_rows"]
-    wide = union_all(measures).groupBy("tbl").pivot("metric", metrics).agg(F.first("value"))
-    raw_rows = F.col("raw_rows")
-    loaded = F.coalesce(F.col("loaded_rows"), raw_rows)
-    distinct_rows = F.coalesce(F.col("distinct_rows"), raw_rows)
-    return wide.select("tbl", raw_rows.cast("long").alias("raw_rows"), loaded.cast("long").alias("loaded_rows"),
-                       (raw_rows - loaded).cast("long").alias("dropped_rows"),
-                       (raw_rows - distinct_rows).cast("long").alias("exact_repeats"))
+            # One scan: equal raw rows are counted first, and only distinct ones grouped by key.
+            distinct = raw.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_copies"))
+            keys = [convert(F.col(c.name), c).alias(c.name) for c in spec.columns if c.name in spec.key]
+            per_key = (distinct.select(*keys, "_copies").groupBy(*spec.key)
+                       .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")))
+            counts = per_key.agg(F.sum("_rows").alias("raw"), F.count(F.lit(1)).alias("loaded"), F.sum("_distinct").alias("distinct"))
+        else:
+            counts = raw.agg(F.count(F.lit(1)).alias("raw")).select("raw", F.col("raw").alias("loaded"), F.col("raw").alias("distinct"))
+        parts.append(counts.na.fill(0).select(
+            F.lit(spec.staging_name).alias("tbl"), F.col("raw").alias("raw_rows"), F.col("loaded").alias("loaded_rows"),
+            (F.col("raw") - F.col("loaded")).alias("dropped_rows"), (F.col("raw") - F.col("distinct")).alias("exact_repeats")))
+    return union_all(parts)
 
 
 def rejected_values(raw_by_spec: dict[S.TableSpec, DataFrame]) -> DataFrame:
