@@ -183,6 +183,19 @@ class Warehouse:
         # Appended files are sorted like the stored ones, so positions still give keys.
         return self.write(in_key_order(staged, spec.key) if spec.key else staged, name, mode="append")
 
+    def merge_staging(self, spec: S.TableSpec, rows: DataFrame) -> DataFrame:
+        """Add converted ``rows``, one per key, to a stored staging table; rows whose key is stored are left out.
+
+        Merging the same rows again adds nothing, so a merge that was stopped can be repeated.
+        """
+        name = spec.staging_name
+        with self._lock(name):
+            stored = self.staging(name).select(*[F.col(k).alias(f"_{k}") for k in spec.key])
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.key]
+            staged = materialize(rows.select(*spec.column_names).join(stored, same, "left_anti"), f"merge-{name}")
+            self._offsets.pop(name, None)
+            return self.write(in_key_order(staged, spec.key), name, mode="append")
+
     def staging(self, name: str) -> DataFrame:
         """Stored staging table ``name``, loaded from its export first if absent."""
         with self._lock(name):

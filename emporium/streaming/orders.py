@@ -243,6 +243,13 @@ class OrderStreamJob:
         self.store.compact("monthly_revenue", MONTHLY_KEYS, through_batch)
         self.store.compact("delivery_performance", DELIVERY_KEYS, through_batch)
 
+    def merge_into_warehouse(self) -> DataFrame:
+        """Add every streamed order to the warehouse's own ``stg_orders``, so that the next rebuild includes it.
+
+        Orders stored there already win.  It can be called again at any time.
+        """
+        return self.wh.merge_staging(S.ORDERS, self.store.staging())
+
     # ------------------------------------------------------------ current reports
 
     def monthly_revenue(self) -> DataFrame:

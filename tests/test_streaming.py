@@ -85,6 +85,25 @@ def test_replayed_batch_is_not_counted_twice(spark, setting):
     assert store.staging().count() == store.staging().select("order_id").distinct().count()
 
 
+def test_streamed_orders_join_the_stored_ones(spark, sf0001):
+    """The warehouse's own rows win, and merging twice changes nothing."""
+    wh = Warehouse.fresh(spark, sf0001)
+    stored = wh.staging("stg_orders")
+    kept = stored.count()
+    known = stored.where("order_id is not null").limit(1).withColumn("order_status", F.lit("changed"))
+    new = known.withColumn("order_id", F.lit("an order made up for the test"))
+    store = OrderStreamStore(spark, fresh_folder(spark, "order-stream-merge"))
+    store.write_slice(known.union(new), "stg_orders", 0)
+    job = OrderStreamJob(wh, store)
+    job.merge_into_warehouse()
+    merged = job.merge_into_warehouse()
+    assert merged.count() == kept + 1
+    assert [r.order_id for r in merged.where("order_status = 'changed'").collect()] == ["an order made up for the test"]
+    facts = wh.build("fact_orders")
+    assert facts.where("order_id = 'an order made up for the test'").count() == 1
+    assert facts.select("order_key").distinct().count() == kept + 1
+
+
 def test_monthly_report_function_is_shared(spark, setting):
     wh, _ = setting
     assert reports.monthly_revenue(wh.table("fact_orders"), wh.table("dim_date")).columns == \
