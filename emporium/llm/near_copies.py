@@ -12,6 +12,11 @@ pairs from one bucket that are still in different classes are then compared one
 by one, and of these only the ones whose parity sketches leave room for the
 similarity.  The classes are those that comparing all pairs gives.
 
+Links are counted after that, between all texts of a class.  A class is cut
+into blocks, and every two blocks are compared by one matrix product that gives
+a number per text, so that a large class is shared out and its pairs are never
+listed either.
+
 Equal texts are one text from the start.  Documents of fewer words than an
 n-gram have one n-gram of all their words; without words, only equal texts are
 copies.  A missing or empty text is a copy of nothing.  Repeated rows are
@@ -39,6 +44,11 @@ SIMILARITY = 0.8
 RECALL = 0.99
 #: The most hash functions to use; more make buckets purer and cost more time.
 MOST_HASHES = 256
+#: The texts of a class are compared in blocks of about this many texts, or of this many n-grams if they are long.
+BLOCK_TEXTS = 256
+BLOCK_GRAMS = 1 << 19
+#: Columns of a block's matrix that are held at once.
+_COLUMNS = 4096
 
 
 def banding(similarity: float = SIMILARITY, recall: float = RECALL, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -124,9 +134,67 @@ def _alike(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(shared / union >= similarity).select("a", "b")
 
 
+def _shared_grams(grams: pa.ListArray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many n-grams each text of ``one`` has in common with each text of ``other``."""
+    values = grams.flatten().to_numpy()
+    text = np.repeat(np.arange(len(grams)), grams.value_lengths().to_numpy())
+    order = np.argsort(values, kind="stable")
+    values, text = values[order], text[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    # N-grams that the same texts have make one column, which counts for all of them.
+    holders = np.add.reduceat(mix(text.astype(np.uint64) + np.uint64(1)), first)
+    _, chosen, weight = np.unique(holders, return_index=True, return_counts=True)
+    count = np.diff(np.append(first, len(text)))[chosen]
+    first, weight, count = first[chosen][count > 1], weight[count > 1].astype(float), count[count > 1]
+    shared = np.zeros((len(one), len(other)))
+    for k in range(0, len(first), _COLUMNS):
+        n = count[k:k + _COLUMNS]
+        column = np.repeat(np.arange(len(n)), n)
+        at = np.arange(len(column)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[k:k + _COLUMNS], n)
+        has = np.zeros((len(grams), len(n)))
+        has[text[at], column] = 1
+        shared += (has[one] * weight[k:k + _COLUMNS]) @ has[other].T
+    return shared
+
+
+def _block_links(similarity: float):
+    """Arrow function: the texts of two blocks, or of one, to (node, links): the similar texts it has in the other block."""
+
+    def block_links(group: pa.Table) -> pa.Table:
+        block, low, high = (group[c].to_numpy() for c in ("block", "low", "high"))
+        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        grams = group["grams"].combine_chunks()
+        sizes = grams.value_lengths().to_numpy()
+        shared = _shared_grams(grams, one, other)
+        alike = shared / (sizes[one][:, None] + sizes[other] - shared) >= similarity
+        links = np.zeros(len(block), dtype=np.int64)
+        links[one] = alike.sum(axis=1)
+        if low[0] == high[0]:
+            links -= 1  # a text is no link of its own
+        else:
+            links[other] = alike.sum(axis=0)
+        return pa.table({"node": group["node"], "links": links})
+
+    return block_links
+
+
+def count_links(classes: DataFrame, grams: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, links): with how many other texts of its class each text is similar."""
+    sizes = classes.join(grams.select("node", F.size("grams").alias("n")), "node").groupBy("root").agg(F.count("*").alias("texts"), F.sum("n").alias("n"))
+    blocks = F.least("texts", F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("n") / BLOCK_GRAMS)))
+    placed = classes.join(sizes.select("root", "texts", blocks.alias("blocks")), "root")
+    # Two texts that make a class are similar to each other.
+    pairs = placed.where("texts = 2").select("node", F.lit(1).cast("long").alias("links"))
+    placed = (placed.where("texts > 2").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("node", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    counted = placed.join(grams.select("node", "grams"), "node").groupBy("root", "low", "high").applyInArrow(_block_links(similarity), "node binary, links long")
+    return pairs.union(counted.groupBy("node").agg(F.sum("links").alias("links")))
+
+
 def similar_texts(texts: DataFrame, size: int = WORDS, similarity: float = SIMILARITY,
                   recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
-    """Classes (node, root) and verified links (a, b) of distinct similar texts, from rows of (node, text)."""
+    """Classes (node, root) of distinct similar texts, and their n-gram sets (node, grams), from rows of (node, text)."""
     bands, rows = banding(similarity, recall)
     signed = texts.mapInArrow(_signatures(bands, rows, size), "node binary, bands array<bigint>")
     keys = signed.select("node", F.posexplode("bands").alias("band", "value")).distinct()
@@ -158,22 +226,21 @@ def similar_texts(texts: DataFrame, size: int = WORDS, similarity: float = SIMIL
             .select(*ordered("x.node", "y.node")).distinct().join(compared, ["a", "b"], "left_anti"))
     late = materialize(_alike(rest, grams, similarity), "similar")
     if late.isEmpty():
-        return classes, links
-    links = links.union(late)
-    return components(links), links
+        return classes, grams
+    return components(links.union(late)), grams
 
 
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Per document: its class, named after the least id in it, and its number of links.
 
     A document's links are the other documents with an equal text, if any, and
-    the different texts it was compared with and found similar to.  A document
-    has links exactly if its class has other documents.
+    all different texts that are similar to its own.  A document has links
+    exactly if its class has other documents.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_id(text).alias("node"))
-    classes, links = similar_texts(docs.select(text_id(text).alias("node"), F.col(text).cast("string").alias("text")).where("text != ''"),
+    classes, grams = similar_texts(docs.select(text_id(text).alias("node"), F.col(text).cast("string").alias("text")).where("text != ''"),
                                    **options)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    degree = materialize(count_links(classes, grams, options.get("similarity", SIMILARITY)), "links")
     texts = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     texts = (texts.join(classes, "node", "left").join(degree, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
