@@ -4,7 +4,8 @@ Every block of text earns points for its length and commas and passes them to
 the elements around it, less the further away they are.  An element's points
 are discounted by the share of its text that is links.  The best element is
 the article; siblings belong to it when they score well beside it, or are of
-the same kind and free of links.
+the same kind and free of links.  Headings and paragraphs beside it belong to
+it unless they are links, in large part if long or at all if short.
 
 Parts that are never article text are left out before scoring: scripts,
 styles, forms, menus, page headers and footers, sidebars, adverts, notices and
@@ -45,6 +46,9 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: A tag or comment that the end of the page cuts off; it is no text.
 _CUT_OFF = re.compile("<[a-zA-Z/!?]")
 ARTICLE = frozenset(("article", "main"))
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Prose beside the article may have this share of links if it is longer than so many characters, and none otherwise.
+LINK_SHARE, SHORT = 0.25, 80
 
 
 class Element:
@@ -136,7 +140,12 @@ class PageReader(HTMLParser):
 
 def _holder(element: Element) -> Element:
     """The element whose text a block is part of: inline elements and paragraphs are seen through."""
-    return next(e for e in element.line() if not e.tag or (e.tag in BLOCKS and e.tag != "p" and e.tag[:1] + e.tag[1:].strip("123456") != "h"))
+    return next(e for e in element.line() if not e.tag or (e.tag in BLOCKS and e.tag not in PROSE))
+
+
+def _is_prose(element: Element) -> bool:
+    """Whether a heading or paragraph beside the article reads as part of it."""
+    return element.tag in PROSE and element.link_chars <= (LINK_SHARE * element.chars if element.chars > SHORT else 0)
 
 
 def main_text(html: str | None) -> str:
@@ -159,6 +168,8 @@ def main_text(html: str | None) -> str:
     best = next((e for e in best.line() if e.tag in ARTICLE), best)
     beside = [e for e in scored.values() if e.parent is best.parent and e is not best]
     kept = {id(best)} | {id(e) for e in beside if e.score() >= best.score() / 5 or (e.tag == best.tag and not e.link_chars)}
+    if best.tag not in ARTICLE:
+        kept |= {id(e) for element, _ in page.blocks for e in element.line() if e.parent is best.parent and _is_prose(e)}
     return "\n".join(text for element, text in page.blocks if any(id(e) in kept for e in element.line()))
 
 
