@@ -9,7 +9,9 @@ it unless they are links, in large part if long or at all if short.
 
 Parts that are never article text are left out before scoring: scripts,
 styles, forms, menus, page headers and footers, sidebars, adverts, notices and
-reader comments, told by their element, role or class names.
+reader comments, told by their element, role, class or id.  A class or id tells
+only as a whole name ("related-posts", not "related-work"), and never for an
+element that holds most of the page's article.
 
 A missing or empty page, and one without text, gives an empty text.  Broken
 markup is read as browsers do: a new block ends an open paragraph, and the end
@@ -36,11 +38,14 @@ BLOCKS = frozenset(("html body main article section div header p h1 h2 h3 h4 h5
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form menu".split())
-#: Words in class names and ids that mark something other than the article.
+#: A class name or id made of these words marks something other than the article ...
 MARKS = frozenset(("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar "
                    "navigation menu breadcrumb breadcrumbs pagination pager footer masthead comment comments disqus replies cookie "
                    "cookies consent gdpr notice notices alert popup modal newsletter subscribe signup login share sharing social "
                    "related recommended widget toolbar copyright legal disclaimer").split())
+#: ... also together with these.
+PLACES = frozenset(("site page main top bottom left right primary secondary global header list box wrapper wrap container inner outer "
+                    "area block section item items link links button buttons bar icons posts post articles stories form text").split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: A tag or comment that the end of the page cuts off; it is no text.
@@ -54,10 +59,10 @@ LINK_SHARE, SHORT = 0.25, 80
 class Element:
     """An open or closed element: its place in the tree, and what its text has earned."""
 
-    __slots__ = ("tag", "parent", "left_out", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "left_out", "marked", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Element | None, left_out: bool, marked: bool = False):
+        self.tag, self.parent, self.left_out, self.marked = tag, parent, left_out, marked
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def score(self) -> float:
@@ -78,7 +83,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = Element("", None, False)
         self.top = self.open
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[tuple[Element, str, int]] = []
         self.parts: list[str] = []
         self.link_chars = 0
         self.links = 0
@@ -86,10 +91,7 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open, text))
-            for element in self.open.line():
-                element.chars += len(text)
-                element.link_chars += min(self.link_chars, len(text))
+            self.blocks.append((self.open, text, min(self.link_chars, len(text))))
         self.parts, self.link_chars = [], 0
 
     def close_to(self, tags: frozenset | set, within: frozenset | set = frozenset()) -> None:
@@ -110,7 +112,7 @@ class PageReader(HTMLParser):
         if tag in EMPTY_ELEMENTS:
             self.parts.append(" " if tag == "br" else "")
             return
-        self.open = Element(tag, self.open, self.open.left_out or self.is_left_out(tag, dict(attrs)))
+        self.open = Element(tag, self.open, self.open.left_out or self.is_left_out(tag, dict(attrs)), self.is_marked(tag, dict(attrs)))
         self.links += tag == "a"
 
     def is_left_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
@@ -118,10 +120,15 @@ class PageReader(HTMLParser):
             return True
         if tag == "header":
             return not any(e.tag in ARTICLE for e in self.open.line())
-        if tag in ("html", "body", "main", "article"):
+        return tag not in ("html", "body", "main", "article") and attrs.get("role") in ROLES
+
+    def is_marked(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """Whether a class or id names something other than the article; a heading's id only repeats its text."""
+        if not attrs or tag in ("html", "body", "main", "article", "header"):
             return False
-        names = _WORDS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}") if attrs else []
-        return attrs.get("role") in ROLES or any(name.lower() in MARKS for name in names)
+        names = f"{attrs.get('class') or ''} {'' if tag in PROSE else attrs.get('id') or ''}".split()
+        words = [{word.lower() for word in _WORDS.findall(name)} for name in names]
+        return any(found & MARKS and found <= MARKS | PLACES for found in words)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -138,6 +145,23 @@ class PageReader(HTMLParser):
                 self.link_chars += len(data)
 
 
+def _unmarked(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside marked elements, except for marked elements that hold most of the page's article."""
+    around = [[e for e in element.line() if e.marked] for element, _, _ in blocks]
+    if not any(around):
+        return blocks
+    in_article = [any(e.tag in ARTICLE for e in element.line()) for element, _, _ in blocks]
+    # The article is what stands in such an element, outside marked ones if there is any; else it may be anywhere.
+    article = [a and not m for a, m in zip(in_article, around)]
+    article = next((found for found in (article, in_article) if any(found)), [True] * len(blocks))
+    held: dict[int, int] = {}
+    for (_, text, _), marked, counts in zip(blocks, around, article):
+        for e in marked:
+            held[id(e)] = held.get(id(e), 0) + len(text) * counts
+    total = sum(len(text) for (_, text, _), counts in zip(blocks, article) if counts)
+    return [block for block, marked in zip(blocks, around) if all(2 * held[id(e)] > total for e in marked)]
+
+
 def _holder(element: Element) -> Element:
     """The element whose text a block is part of: inline elements and paragraphs are seen through."""
     return next(e for e in element.line() if not e.tag or (e.tag in BLOCKS and e.tag not in PROSE))
@@ -156,10 +180,14 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = _unmarked(page.blocks)
+    if not blocks:
         return ""
     scored: dict[int, Element] = {}
-    for element, text in page.blocks:
+    for element, text, link_chars in blocks:
+        for around in element.line():
+            around.chars += len(text)
+            around.link_chars += link_chars
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         for distance, around in enumerate(_holder(element).line()):
             around.points += points / max(1, 2 * distance)
@@ -169,8 +197,8 @@ def main_text(html: str | None) -> str:
     beside = [e for e in scored.values() if e.parent is best.parent and e is not best]
     kept = {id(best)} | {id(e) for e in beside if e.score() >= best.score() / 5 or (e.tag == best.tag and not e.link_chars)}
     if best.tag not in ARTICLE:
-        kept |= {id(e) for element, _ in page.blocks for e in element.line() if e.parent is best.parent and _is_prose(e)}
-    return "\n".join(text for element, text in page.blocks if any(id(e) in kept for e in element.line()))
+        kept |= {id(e) for element, _, _ in blocks for e in element.line() if e.parent is best.parent and _is_prose(e)}
+    return "\n".join(text for element, text, _ in blocks if any(id(e) in kept for e in element.line()))
 
 
 def extract(pages: DataFrame, html: str = "html", page_id: str = "page_id", url: str = "url") -> DataFrame:
