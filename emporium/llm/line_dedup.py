@@ -16,7 +16,8 @@ rather than with every other copy.
 
 Everything runs as built-in expressions.  Blank lines are never removed.  A
 missing text has no lines.  Ids are whole numbers; documents without one come
-last, and rows with the same id are one document.
+last.  Rows are one document only if both their id and their text are equal, so
+texts with a missing or repeated id keep their own lines.
 """
 
 from __future__ import annotations
@@ -59,10 +60,15 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[ {_BLANKS}]+"), "")
 
 
+def _document(doc_id: str, text: str) -> Column:
+    """What tells documents apart and puts them in order: the id, then a hash of the text."""
+    return F.struct(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("id"), F.xxhash64(F.col(text).cast("string")).alias("text"))
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc, line, words): every line with a word."""
     body = F.lower(F.col(text).cast("string"))
-    return (docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("doc"), F.posexplode(F.split(body, "\n")).alias("line", "text"))
+    return (docs.select(_document(doc_id, text).alias("doc"), F.posexplode(F.split(body, "\n")).alias("line", "text"))
             .where(F.col("text").rlike(f"[^ {_BLANKS}]")).select("doc", "line", _words(F.col("text")).alias("words")))
 
 
@@ -130,7 +136,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """(doc, line) of every line that is similar to an earlier one; lines are numbered from 0."""
+    """(doc, line) of every line that is similar to an earlier one; ``doc`` has the id and a hash of the text, lines are numbered from 0."""
     lines = _lines(docs, doc_id, text)
     described = materialize(_described(lines, _rarity(docs, text), similarity), "lines")
 
@@ -173,7 +179,7 @@ def _removed_by_document(docs: DataFrame, doc_id: str, text: str, similarity: fl
 
 def repeated_lines_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Per document: its lines, how many repeat an earlier line, and which (from 0)."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("doc"),
+    rows = docs.select(F.col(doc_id).alias("doc_id"), _document(doc_id, text).alias("doc"),
                        F.coalesce(F.size(F.split(F.col(text).cast("string"), "\n")), F.lit(0)).cast("long").alias("n_lines"))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return (rows.join(_removed_by_document(docs, doc_id, text, similarity), "doc", "left")
@@ -185,6 +191,6 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     key, removed = unused_name(docs, "_doc"), unused_name(docs, "_removed")
     found = _removed_by_document(docs, doc_id, text, similarity).select(F.col("doc").alias(key), F.col("removed").alias(removed))
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains(removed, i)), "\n")
-    return (docs.withColumn(key, F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST))).join(found, key, "left")
+    return (docs.withColumn(key, _document(doc_id, text)).join(found, key, "left")
             .withColumn(text, F.when(F.col(removed).isNull(), F.col(text)).otherwise(kept))
             .where(F.col(removed).isNull() | (F.translate(F.col(text), _BLANKS + " \n", "") != "")).select(*docs.columns))
