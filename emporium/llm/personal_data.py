@@ -33,6 +33,8 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
 
 TRAINING_DOCUMENTS = 5_000
+#: Learn from this many mentions of a document at most, so that no document outweighs the others.
+TRAINING_MENTIONS = 100
 #: The least probability with which a label is accepted.
 CONFIDENCE = 0.9
 
@@ -152,16 +154,21 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def edges(documents: list[list[Mention]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links between neighbours, and between each mention and the next with the same key, over all documents' nodes."""
+    """Links between neighbours, and between each mention and one that stands for its key, over all documents' nodes.
+
+    The first labelled mention of a key stands for it, or else the first, so evidence reaches every repeat at once.
+    """
     chain, skip, first = [], [], 0
     for document in documents:
-        last: dict[str, int] = {}
+        chief: dict[str, int] = {}
+        for i, m in enumerate(document, first):
+            if m.key not in chief or m.label and not document[chief[m.key] - first].label:
+                chief[m.key] = i
         for i, m in enumerate(document, first):
             if i > first:
                 chain.append((i - 1, i))
-            if m.key in last:
-                skip.append((last[m.key], i))
-            last[m.key] = i
+            if chief[m.key] != i:
+                skip.append((chief[m.key], i))
         first += len(document)
     return chain, skip
 
@@ -202,12 +209,12 @@ def train(documents: list[list[Mention]], steps: int = 300) -> Field:
 _SOME = "[0-9@]"
 
 
-def fit(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS) -> Field:
-    """Train on mentions of a bounded sample of the documents that have any digits or @ signs."""
+def fit(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS, most_mentions: int = TRAINING_MENTIONS) -> Field:
+    """Train on a bounded sample of the documents that have any digits or @ signs, on the first ``most_mentions`` of each."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(str(k), m.start, m.end, m.label, m.key, list(m.features)) for k, t in zip(batch.id, batch.text) for m in mentions(t)[:100]]
+            rows = [(str(k), m.start, m.end, m.label, m.key, list(m.features)) for k, t in zip(batch.id, batch.text) for m in mentions(t)[:most_mentions]]
             yield pd.DataFrame(rows, columns=["id", "start", "end", "label", "key", "features"])
 
     body = F.col(text).cast("string")
