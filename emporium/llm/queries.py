@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, encoding, line_dedup, main_text, near_copies, personal_data, quality, secret_scan, shared_passages, warc
+from emporium.llm import decontamination, encoding, lattice, line_dedup, main_text, near_copies, personal_data, quality, secret_scan, shared_passages, warc
 from emporium.session import fresh_folder
 
 
@@ -72,3 +72,9 @@ def document_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of fifty words or more that documents share, each with the first document that has it."""
     return shared_passages.shared_passages(_table(spark, tables, "documents")).withColumnsRenamed(
         {"doc": "doc_id", "first_doc": "first_doc_id"})
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability of every document under models learnt from nine in ten of them, told apart by their ids' checksums."""
+    checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    return lattice.score_report(_table(spark, tables, "documents"), held_out=checksum % 10 == 0)
