@@ -45,6 +45,8 @@ ROUNDS = 3
 SMOOTHING = 0.1
 #: Words that make up at least one part in so many of all tokens are sent to the documents: never more words than this.
 FREQUENT = 100_000
+#: Bytes of text that a task splits at once.
+SLICE_BYTES = 1 << 21
 _SPACE = 32
 #: What folded text can contain: a piece without capitals or inner white space.
 _USABLE = re.compile(rb" ?[^\x20\x09-\x0DA-Z]+")
@@ -157,7 +159,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             training = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-            for first, part in text_slices(batch.column(0)):
+            for first, part in text_slices(batch.column(0), SLICE_BYTES):
                 row, tokens = split(pc.ascii_lower(part))
                 coded, learnt = tokens.dictionary_encode(), training[first:first + len(part)]
                 index, n = coded.indices.to_numpy(), len(coded.dictionary)
@@ -222,7 +224,7 @@ def _document_sums(frequent):
         words, values = table["word"].combine_chunks(), [table[c].to_numpy() for c in ("known", "base", "score")]
         end = pc.index(words, "").as_py()
         for batch in batches:
-            for first, part in text_slices(batch.column(2)):
+            for first, part in text_slices(batch.column(2), SLICE_BYTES):
                 row, tokens = split(pc.ascii_lower(part))
                 coded, n = tokens.dictionary_encode(), len(part)
                 code = coded.indices.to_numpy()
