@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.operators.storage import materialize
 from emporium.sources.exports import ORDER
 
 
@@ -48,6 +49,20 @@ def last_per_key(df: DataFrame, key: Sequence[str], order_col: str = ORDER,
     return _pick_per_key(df, key, F.max, order_col, count_as, keep_order)
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key ``stored`` doesn't hold; a NULL key equals a NULL key.
+
+    ``stored`` is first reduced to the keys that ``rows`` have.  Give ``rows``
+    as a written table: Spark then knows its size and, while it is small, sends
+    its keys to the stored table, which is read where it lies instead of being
+    shuffled.
+    """
+    names = {k: f"_{k}" for k in key}
+    same = [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()]
+    known = stored.select(*key).join(rows.select(*[F.col(k).alias(name) for k, name in names.items()]), same, "left_semi")
+    return rows.join(known.withColumnsRenamed(names), same, "left_anti")
+
+
 def append_new_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str],
                     order_col: str = ORDER) -> DataFrame:
     """Rows of ``batch`` to append to ``stored``: the first row of each new key.
@@ -55,5 +70,4 @@ def append_new_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str],
     Stored keys win: a batch row whose key is already stored is dropped, and
     among batch rows of one new key only the first in file order is kept.
     """
-    firsts = first_per_key(batch, key, order_col)
-    return firsts.join(stored.select(*key), on=list(key), how="left_anti")
+    return not_stored(materialize(first_per_key(batch, key, order_col), "batch"), stored, key)

@@ -92,6 +92,13 @@ def dim_date(spark: SparkSession, start: dt.date = DEFAULT_CALENDAR[0],
         F.weekofyear(d).alias("week_of_year"))
 
 
+def zip_spellings(geolocation: DataFrame) -> DataFrame:
+    """Sums and counts of the coordinates per zip prefix and spelling of its city and state; those of several batches add up."""
+    zip_col, lat, lng = "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"
+    return geolocation.groupBy(zip_col, "geolocation_city", "geolocation_state").agg(
+        F.sum(lat).alias("lat"), F.count(lat).alias("lat_n"), F.sum(lng).alias("lng"), F.count(lng).alias("lng_n"))
+
+
 def dim_geography(geolocation: DataFrame) -> DataFrame:
     """One row per zip prefix: mean coordinates and the greatest city and state names.
 
@@ -99,10 +106,13 @@ def dim_geography(geolocation: DataFrame) -> DataFrame:
     places.  City and state are each the greatest under case- and
     accent-insensitive order, chosen independently.
     """
-    zip_col, lat, lng = "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"
     # The points are read once, into one row per zip and spelling; the rest works on those.
-    spelled = materialize(geolocation.groupBy(zip_col, "geolocation_city", "geolocation_state").agg(
-        F.sum(lat).alias("lat"), F.count(lat).alias("lat_n"), F.sum(lng).alias("lng"), F.count(lng).alias("lng_n")), "geography")
+    return geography_of(materialize(zip_spellings(geolocation), "geography"))
+
+
+def geography_of(spelled: DataFrame) -> DataFrame:
+    """The geography dimension from the rows of :func:`zip_spellings`."""
+    zip_col = "geolocation_zip_code_prefix"
     coords = spelled.groupBy(zip_col).agg(*[
         F.round(F.try_divide(F.sum(c).cast("decimal(28,8)"), F.sum(f"{c}_n").cast("decimal(20,0)")), 8)
         .cast("decimal(12,8)").alias(name) for c, name in (("lat", "avg_latitude"), ("lng", "avg_longitude"))])

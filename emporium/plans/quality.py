@@ -100,12 +100,26 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
                        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("nulls"))
 
 
+def surrogate_key_violations(df: DataFrame, key: str) -> DataFrame:
+    """As :func:`key_violations`, for one integer key.
+
+    Each task marks the values it sees in bitmaps of 32,768 bits, and only those
+    are shuffled.  Surrogate keys are dense, so there are few bitmaps.
+    """
+    value = F.col(key).cast("long")
+    maps = df.groupBy(F.bitmap_bucket_number(value).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("_map"), F.count(value).alias("_n"), F.count_if(value.isNull()).alias("_nulls"))
+    nulls = F.coalesce(F.sum("_nulls"), F.lit(0))
+    repeated = F.coalesce(F.sum(F.col("_n") - F.bitmap_count("_map")), F.lit(0))
+    return maps.agg((repeated + F.greatest(nulls - 1, F.lit(0))).cast("long").alias("duplicates"), nulls.cast("long").alias("nulls"))
+
+
 def key_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """``(tbl, constraint_name, violations)`` for primary, unique and not-null rules."""
     parts = []
 
     def add(name: str, key: list[str], unique_only: bool) -> None:
-        v = key_violations(tables[name], key)
+        v = surrogate_key_violations(tables[name], key[0]) if WAREHOUSE_PRIMARY_KEYS.get(name) == key else key_violations(tables[name], key)
         if unique_only:
             parts.append(v.select(F.lit(name).alias("tbl"), F.lit("unique duplicates").alias("constraint_name"),
                                   F.col("duplicates").alias("violations")))

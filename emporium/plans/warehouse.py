@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import schemas as S
-from emporium.operators.dedup import append_new_keys
+from emporium.operators.dedup import append_new_keys, not_stored
 from emporium.operators.keys import file_offsets, in_key_order, with_positions
 from emporium.operators.storage import is_complete, listed, materialize, write_table
 from emporium.plans import dimensions, facts, reports
@@ -190,9 +190,8 @@ class Warehouse:
         """
         name = spec.staging_name
         with self._lock(name):
-            stored = self.staging(name).select(*[F.col(k).alias(f"_{k}") for k in spec.key])
-            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.key]
-            staged = materialize(rows.select(*spec.column_names).join(stored, same, "left_anti"), f"merge-{name}")
+            batch = materialize(rows.select(*spec.column_names), f"batch-{name}")
+            staged = materialize(not_stored(batch, self.staging(name), spec.key), f"merge-{name}")
             self._offsets.pop(name, None)
             return self.write(in_key_order(staged, spec.key), name, mode="append")
 

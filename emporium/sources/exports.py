@@ -83,3 +83,16 @@ def read_export(spark: SparkSession, paths: str | Sequence[str], spec: TableSpec
     if fmt == "csv":
         return read_csv_export(spark, paths, spec, multiline=multiline)
     raise ValueError(f"unsupported export format: {fmt}")
+
+
+def export_stream(spark: SparkSession, source: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of Parquet export files as a stream, with their order: files as they arrived, rows as they stand.
+
+    ``source`` is a folder or glob; new files are picked up as they arrive, oldest first.
+    """
+    reader = spark.readStream.schema(spec.raw_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    order = F.struct(F.col("_metadata.file_modification_time").alias("part"), F.col("_metadata.file_path").alias("file"),
+                     F.lit(0).cast("long").alias("block"), F.col("_metadata.row_index").alias("row"))
+    return reader.parquet(source).select(*spec.column_names, order.alias(ORDER))

@@ -43,7 +43,7 @@ from emporium.operators.storage import is_complete, listed, materialize
 from emporium.plans.reports import is_live
 from emporium.plans.staging import clean_orders, typed
 from emporium.plans.warehouse import Warehouse
-from emporium.sources.exports import ORDER
+from emporium.sources.exports import export_stream
 
 BATCH = "batch"
 THROUGH = "through"
@@ -61,13 +61,7 @@ def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     ``source`` is a folder (or glob) of Parquet export files; new files are
     picked up as they arrive, oldest first.
     """
-    reader = spark.readStream.schema(S.ORDERS.raw_schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source)
-    return rows.select(*S.ORDERS.column_names, F.struct(
-        F.col("_metadata.file_modification_time").alias("part"), F.col("_metadata.file_path").alias("file"),
-        F.lit(0).cast("long").alias("block"), F.col("_metadata.row_index").alias("row")).alias(ORDER))
+    return export_stream(spark, source, S.ORDERS, max_files_per_trigger)
 
 
 @dataclass
