@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium import schemas as S
 from emporium.operators.storage import listed
-from emporium.plans import insights, jobs, lineage, quality, reports
+from emporium.plans import buying, catalog, comments, insights, jobs, lineage, quality, reports, risk
 from emporium.plans.warehouse import Warehouse
 from emporium.session import fresh_folder
 from emporium.streaming.orders import OrderStreamJob, run_order_stream
+from emporium.streaming.refresh import RefreshedWarehouse, order_overview
 
 _WAREHOUSES: dict[tuple, Warehouse] = {}
 
@@ -361,8 +362,56 @@ def review_comment_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.review_comment_coverage(session_warehouse(spark, raw_dir).table("fact_reviews"))
 
 
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = session_warehouse(spark, raw_dir).table
+    return buying.customer_cohort_retention(t("fact_orders"), t("dim_customers"), t("dim_date"))
+
+
+def categories_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = session_warehouse(spark, raw_dir).table
+    return buying.categories_bought_together(t("fact_order_items"), t("dim_products"), t("fact_orders"))
+
+
+def late_delivery_stages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = session_warehouse(spark, raw_dir)
+    return buying.late_delivery_stages(wh.clean("stg_orders"), wh.table("fact_orders"), wh.staging("stg_order_items"))
+
+
+def order_backlog_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = session_warehouse(spark, raw_dir)
+    return buying.order_backlog_daily(wh.clean("stg_orders"), wh.table("dim_customers"), wh.table("dim_date"))
+
+
+def late_delivery_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = session_warehouse(spark, raw_dir).table
+    return risk.late_delivery_risk(t("fact_orders"), t("fact_order_items"), t("dim_customers"), t("dim_sellers"))
+
+
+def review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return comments.review_words(session_warehouse(spark, raw_dir).table("fact_reviews"))
+
+
+def warehouse_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The catalogue of the stored warehouse, opened anew; tables that no query has needed yet are stored first."""
+    wh = session_warehouse(spark, raw_dir)
+    for name in S.STAGING_NAMES + S.DIMENSION_NAMES + S.FACT_NAMES:
+        wh.table(name)
+    return catalog.warehouse_catalog(Warehouse.open(spark, wh.root))
+
+
 # ---------------------------------------------------------------- streaming
 
+def warehouse_incremental_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All orders of a warehouse that takes the exports in as streams: orders and their lines first, what they refer to later."""
+    wh = RefreshedWarehouse.fresh(spark)
+    # A one-character class turns a file's name into a glob, which a stream accepts where it rejects a file.
+    sources = {spec: f"{raw_dir.rstrip('/')}/ra[w]{spec.raw_name[3:]}.parquet" for spec in S.ALL_TABLES}
+    early = [S.ORDERS, S.ORDER_ITEMS, S.ORDER_REVIEWS, S.GEOLOCATION, S.PRODUCTS]
+    wh.take({spec: source for spec, source in sources.items() if spec in early})
+    wh.take({spec: source for spec, source in sources.items() if spec not in early})
+    return order_overview(wh)
+
+
 def _stream_orders(spark: SparkSession, raw_dir: str) -> OrderStreamJob:
     wh = session_warehouse(spark, raw_dir)
     root = fresh_folder(spark, "order-stream")

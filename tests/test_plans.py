@@ -63,3 +63,26 @@ def test_reports_stay_in_the_jvm(spark, sf0001, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_small_appends_do_not_shuffle_the_stored_table(wh):
+    """Only the few stored keys that a batch shares are shuffled; the stored table is read where it lies."""
+    from emporium.operators.dedup import not_stored
+    from emporium.operators.storage import materialize
+
+    stored = wh.staging("stg_orders")
+    batch = materialize(stored.limit(20), "batch")
+    plan = _plan(not_stored(batch, stored, ["order_id"]))
+    scan = plan[plan.index("LeftSemi"):]
+    assert "BroadcastHashJoin" in plan and scan.index("FileScan") < scan.index("Exchange")
+    assert not_stored(batch, stored, ["order_id"]).isEmpty()
+
+
+def test_surrogate_key_check_shuffles_bitmaps(wh):
+    from emporium.plans.quality import surrogate_key_violations
+
+    plan = _plan(surrogate_key_violations(wh.table("fact_orders"), "order_key"))
+    assert "partial_bitmap_construct_agg" in plan
+    orders = wh.table("fact_orders").select("order_key")
+    repeated = orders.union(orders.where("order_key <= 7")).union(orders.where("order_key <= 3").selectExpr("null"))
+    assert tuple(surrogate_key_violations(repeated, "order_key").first()) == (7 + 2, 3)
