@@ -3,7 +3,8 @@
 Every block of text earns points for its length and commas and passes them to
 the elements around it, less the further away they are.  An element's points
 are discounted by the share of its text that is links.  The best element is
-the article; siblings belong to it when they score well beside it, or are of
+the article; an element that the page itself marks as its article comes before
+text outside it.  Siblings belong to it when they score well beside it, or are of
 the same kind and free of links.  Headings and paragraphs beside it belong to
 it unless they are links, in large part if long or at all if short.
 
@@ -22,6 +23,7 @@ give equal texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,10 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EMPTY_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = frozenset(("head title script style noscript template svg math canvas iframe object audio video form button select "
-                      "textarea input nav menu footer aside dialog").split())
+#: Elements without article text: some stand within a line, which they don't break, and some are blocks.
+LEFT_OUT_INLINE = frozenset("script style noscript template svg math canvas iframe object audio video button select textarea input".split())
+LEFT_OUT_BLOCKS = frozenset("head title form nav menu footer aside dialog".split())
+LEFT_OUT = LEFT_OUT_INLINE | LEFT_OUT_BLOCKS
 BLOCKS = frozenset(("html body main article section div header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot "
-                    "tr td th blockquote pre figure figcaption address details summary fieldset hr center").split()) | LEFT_OUT
+                    "tr td th blockquote pre figure figcaption address details summary fieldset hr center").split()) | LEFT_OUT_BLOCKS
 #: An opening tag ends these open elements first (up to the element that holds them).
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -45,7 +49,8 @@ MARKS = frozenset(("ad ads advert adverts advertisement advertising sponsor spon
                    "related recommended widget toolbar copyright legal disclaimer").split())
 #: ... also together with these.
 PLACES = frozenset(("site page main top bottom left right primary secondary global header list box wrapper wrap container inner outer "
-                    "area block section item items link links button buttons bar icons posts post articles stories form text").split())
+                    "area block section item items link links button buttons bar icons posts post articles stories form text "
+                    "user users reader readers visitor visitors thread count").split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: A tag or comment that the end of the page cuts off; it is no text.
@@ -59,10 +64,11 @@ LINK_SHARE, SHORT = 0.25, 80
 class Element:
     """An open or closed element: its place in the tree, and what its text has earned."""
 
-    __slots__ = ("tag", "parent", "left_out", "marked", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "left_out", "marked", "in_link", "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool, marked: bool = False):
         self.tag, self.parent, self.left_out, self.marked = tag, parent, left_out, marked
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def score(self) -> float:
@@ -86,40 +92,49 @@ class PageReader(HTMLParser):
         self.blocks: list[tuple[Element, str, int]] = []
         self.parts: list[str] = []
         self.link_chars = 0
-        self.links = 0
+        #: How many elements of each kind are open.
+        self.inside: Counter[str] = Counter()
 
     def end_block(self) -> None:
+        """End a line of text, unless it goes on after an element that is left out."""
+        if self.open.left_out:
+            return
         text = " ".join("".join(self.parts).split())
         if text:
             self.blocks.append((self.open, text, min(self.link_chars, len(text))))
         self.parts, self.link_chars = [], 0
 
-    def close_to(self, tags: frozenset | set, within: frozenset | set = frozenset()) -> None:
+    def close_to(self, tags: frozenset | set, within: frozenset | set = frozenset()) -> bool:
         """Close the innermost open element with one of the tags, if none of ``within`` lies inside it."""
-        found = next((e for e in self.open.line() if e.tag in tags or e.tag in within), None)
-        if found is not None and found.tag in tags:
+        if not any(self.inside[tag] for tag in tags):
+            return False
+        found = next(e for e in self.open.line() if e.tag in tags or e.tag in within)
+        if found.tag not in tags:
+            return False
+        if found.tag in BLOCKS:
             self.end_block()
-            self.links -= sum(1 for e in self.open.line() if e.tag == "a") - sum(1 for e in found.line() if e.tag == "a")
-            self.links -= found.tag == "a"
-            self.open = found.parent
+        while self.open is not found.parent:
+            self.inside[self.open.tag] -= 1
+            self.open = self.open.parent
+        return True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self.close_to({"p"}, {"table", "button", "td"})
+        if tag in BLOCKS and not self.open.left_out:
+            self.close_to({"p"}, {"table", "td"})
             self.end_block()
             if tag in ENDS:
                 self.close_to(*ENDS[tag])
         if tag in EMPTY_ELEMENTS:
-            self.parts.append(" " if tag == "br" else "")
+            self.parts.append(" " if tag == "br" and not self.open.left_out else "")
             return
         self.open = Element(tag, self.open, self.open.left_out or self.is_left_out(tag, dict(attrs)), self.is_marked(tag, dict(attrs)))
-        self.links += tag == "a"
+        self.inside[tag] += 1
 
     def is_left_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in LEFT_OUT or "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDDEN.search(attrs.get("style") or ""):
             return True
         if tag == "header":
-            return not any(e.tag in ARTICLE for e in self.open.line())
+            return not any(self.inside[e] for e in ARTICLE)
         return tag not in ("html", "body", "main", "article") and attrs.get("role") in ROLES
 
     def is_marked(self, tag: str, attrs: dict[str, str | None]) -> bool:
@@ -134,14 +149,15 @@ class PageReader(HTMLParser):
         if tag in BLOCKS:
             self.close_to({tag}, {"table"} if tag not in ("table", "body", "html") else frozenset())
             self.end_block()
-        elif self.open.tag == tag:
-            self.open = self.open.parent
-            self.links -= tag == "a"
+        elif not self.close_to({tag}, BLOCKS) and tag == "a":
+            # A link that is closed further inside than it was opened ends there.
+            for e in self.open.line():
+                e.in_link = False
 
     def handle_data(self, data: str) -> None:
         if not self.open.left_out:
             self.parts.append(data)
-            if self.links > 0:
+            if self.open.in_link:
                 self.link_chars += len(data)
 
 
@@ -192,9 +208,10 @@ def main_text(html: str | None) -> str:
         for distance, around in enumerate(_holder(element).line()):
             around.points += points / max(1, 2 * distance)
             scored[id(around)] = around
-    best = max(scored.values(), key=Element.score)
-    best = next((e for e in best.line() if e.tag in ARTICLE), best)
-    beside = [e for e in scored.values() if e.parent is best.parent and e is not best]
+    # What the page itself calls its article comes before all text outside it.
+    articles = [e for e in scored.values() if e.tag in ARTICLE]
+    best = max(articles or scored.values(), key=Element.score)
+    beside = [e for e in scored.values() if e.parent is best.parent and e is not best and (e.tag in ARTICLE or not articles)]
     kept = {id(best)} | {id(e) for e in beside if e.score() >= best.score() / 5 or (e.tag == best.tag and not e.link_chars)}
     if best.tag not in ARTICLE:
         kept |= {id(e) for element, _, _ in blocks for e in element.line() if e.parent is best.parent and _is_prose(e)}
