@@ -35,8 +35,10 @@ SIMILARITY = 0.8
 
 #: Words are counted in this many groups; a group's count stands for its words' frequency.
 FREQUENCY_GROUPS = 1 << 16
-#: Broadcast at most this many line places (16 bytes each); more are joined by shuffling.
-BROADCAST_PLACES = 2_000_000
+#: Broadcast at most this many lines or keys (under 50 bytes each); more are joined by shuffling.
+BROADCAST_ROWS = 500_000
+#: Lines with the same opening or closing words are compared with the first of them if there are this many.
+FREQUENT_ENDS = 16
 
 _BLANKS = "\t\x0b\f\r"
 _LAST = (1 << 63) - 1
@@ -57,7 +59,13 @@ def _side(name: str) -> _Set:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[ {_BLANKS}]+"), "")
+    """The words of a line, and empty ones; without a blank but the space it is split by no pattern, which is faster."""
+    return F.when(text.rlike(f"[{_BLANKS}]"), F.split(text, f"[ {_BLANKS}]+")).otherwise(F.split(text, " "))
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, to be broadcast if it has few rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def _document(doc_id: str, text: str) -> Column:
@@ -65,16 +73,16 @@ def _document(doc_id: str, text: str) -> Column:
     return F.struct(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("id"), F.xxhash64(F.col(text).cast("string")).alias("text"))
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc, line, words): every line with a word."""
-    body = F.lower(F.col(text).cast("string"))
-    return (docs.select(_document(doc_id, text).alias("doc"), F.posexplode(F.split(body, "\n")).alias("line", "text"))
-            .where(F.col("text").rlike(f"[^ {_BLANKS}]")).select("doc", "line", _words(F.col("text")).alias("words")))
+def _lines(texts: DataFrame) -> DataFrame:
+    """(doc, text) to (doc, line, text): every line with a word, in lower case."""
+    return (texts.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
+            .where(F.col("text").rlike(f"[^ {_BLANKS}]")))
 
 
 def _rarity(docs: DataFrame, text: str) -> Column:
     """A constant array: for each group of words, how frequent they are, from 0 (rare) to 127."""
-    words = docs.select(F.explode(F.split(F.lower(F.col(text).cast("string")), f"[ \n{_BLANKS}]+")).alias("word")).where("word != ''")
+    lines = docs.select(F.explode(F.split(F.lower(F.col(text).cast("string")), "\n")).alias("line"))
+    words = lines.select(F.explode(_words(F.col("line"))).alias("word")).where("word != ''")
     group = F.xxhash64("word").bitwiseAND(FREQUENCY_GROUPS - 1)
     counts = dict(words.groupBy(group.alias("group")).agg(F.count("*").alias("n")).collect())
     # Two steps for every doubling keep any count below 128.
@@ -95,7 +103,8 @@ def _described(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame
 
     n = F.size("tokens")
     ends = F.when(F.size("hashes") > 8, F.array(*[F.xxhash64(F.slice("hashes", start, 4)) for start in (1, 5, -4, -8)]))
-    return (lines.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    return (lines.withColumn("words", F.array_remove(_words(F.col("text")), ""))
+            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
             .withColumn("ends", ends)
             .withColumn("tokens", F.sort_array(F.transform(F.array_distinct("hashes"), ranked)))
             .select("doc", "line", n.alias("n"), F.xxhash64("tokens").alias("set"), F.hash("tokens").alias("set_check"),
@@ -122,38 +131,48 @@ def _before(x: _Set, y: _Set) -> Column:
 _PAIR = ("y.doc AS doc", "y.line AS line", "x.doc AS first_doc", "x.line AS first_line")
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The later lines (doc, line) of pairs that are similar word by word."""
     pairs = materialize(pairs.distinct(), "line-pairs")
     places = pairs.select("doc", "line").union(pairs.select("first_doc", "first_line")).distinct()
-    if places.count() <= BROADCAST_PLACES:
+    if places.count() <= BROADCAST_ROWS:
+        # Split only the texts that have one of these lines.
+        texts = texts.join(F.broadcast(places.select("doc").distinct()), "doc", "left_semi")
         places = F.broadcast(places)
-    texts = materialize(lines.join(places, ["doc", "line"]).select("doc", "line", F.array_distinct("words").alias("words")), "line-words")
-    firsts = texts.withColumnsRenamed({"doc": "first_doc", "line": "first_line", "words": "first_words"})
+    words = F.array_distinct(F.array_remove(_words(F.col("text")), ""))
+    lines = materialize(_lines(texts).join(places, ["doc", "line"]).select("doc", "line", words.alias("words")), "line-words")
+    firsts = lines.withColumnsRenamed({"doc": "first_doc", "line": "first_line", "words": "first_words"})
     shared = F.size(F.array_intersect("words", "first_words"))
     alike = shared / (F.size("words") + F.size("first_words") - shared) >= similarity
-    return pairs.join(texts, ["doc", "line"]).join(firsts, ["first_doc", "first_line"]).where(alike).select("doc", "line").distinct()
+    return pairs.join(lines, ["doc", "line"]).join(firsts, ["first_doc", "first_line"]).where(alike).select("doc", "line").distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that is similar to an earlier one; ``doc`` has the id and a hash of the text, lines are numbered from 0."""
-    lines = _lines(docs, doc_id, text)
-    described = materialize(_described(lines, _rarity(docs, text), similarity), "lines")
-
-    columns = [c for c in described.columns if c not in ("set", "set_check")]
-    sets = described.groupBy("set", "set_check").agg(F.min(F.struct(*columns)).alias("first"), F.count("*").alias("lines"))
-    sets = materialize(sets.select("set", "set_check", "lines", "first.*"), "line-sets")
+    texts = docs.select(_document(doc_id, text).alias("doc"), F.col(text).cast("string").alias("text"))
+    described = _described(_lines(texts), _rarity(docs, text), similarity)
+    described = materialize(described.withColumn("row", F.monotonically_increasing_id()), "lines")
+
+    # Of lines with equal sets, only the first takes part; rows tell repeated documents apart.
+    key = ["set", "set_check"]
+    copied = described.groupBy(*key).agg(F.min(F.struct("doc", "line", "row")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    copied = materialize(copied.select(*key, "first"), "copied-lines")
+    few = copied.count() <= BROADCAST_ROWS
+    firsts = copied.select(*key, F.col("first.row").alias("first_row"))
+    sets = described.join(F.broadcast(firsts) if few else firsts, key, "left").where("first_row IS NULL OR row = first_row").drop("row", "first_row")
+    sets = sets if few else materialize(sets, "line-sets")
 
     # Settle lines that match the first line with the same opening or closing words.
     keyed = sets.select("doc", "line", "n", "low", "high", F.explode("ends").alias("key"))
-    heads = (keyed.groupBy("key").agg(F.min(F.struct("doc", "line", "n", "low", "high")).alias("head"), F.count("*").alias("lines"))
-             .where("lines > 1").select("key", "head.*"))
+    frequent = materialize(keyed.groupBy("key").count().where(F.col("count") >= FREQUENT_ENDS).select("key"), "frequent-ends")
+    keyed = keyed.join(_small(frequent), "key")
+    heads = materialize(keyed.groupBy("key").agg(F.min(F.struct("doc", "line", "n", "low", "high")).alias("head")).select("key", "head.*"), "heads")
     x, y = _side("x"), _side("y")
-    early = heads.alias("x").join(keyed.alias("y"), "key").where(_before(x, y) & _may_match(x, y, similarity)).selectExpr(*_PAIR)
-    settled = materialize(_verified(early, lines, similarity), "settled")
+    early = _small(heads).alias("x").join(keyed.alias("y"), "key").where(_before(x, y) & _may_match(x, y, similarity)).selectExpr(*_PAIR)
+    settled = materialize(_verified(early, texts, similarity), "settled")
 
     # The others are compared with every earlier line that shares one of the rarest words.
-    marked = sets.join(settled.withColumn("settled", F.lit(1)), ["doc", "line"], "left")
+    marked = sets.join(_small(settled).withColumn("settled", F.lit(1)), ["doc", "line"], "left")
     words = marked.select("doc", "line", "n", "low", "high", F.coalesce("settled", F.lit(0)).alias("settled"),
                           F.posexplode("rarest").alias("at", "word"))
     left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
@@ -162,14 +181,15 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     open_ = F.col("x.settled") + 2 * F.col("y.settled") < 2
     late = (words.alias("x").join(words.alias("y"), F.col("x.word") == F.col("y.word"))
             .where(open_ & _before(x, y) & enough & _may_match(x, y, similarity)).selectExpr(*_PAIR))
-    similar = settled.union(_verified(late, lines, similarity))
+    similar = settled.union(_verified(late, texts, similarity))
 
     # Back from sets to lines: all lines of a similar set, and all but the first of any other.
-    decided = (sets.join(similar.withColumn("similar", F.lit(True)), ["doc", "line"], "left")
-               .where(F.col("similar") | (F.col("lines") > 1))
-               .select("set", "set_check", F.col("doc").alias("first_doc"), F.col("line").alias("first_line"), "similar"))
-    return (described.select("doc", "line", "set", "set_check").join(decided, ["set", "set_check"])
-            .where(F.col("similar").isNotNull() | (F.col("doc") != F.col("first_doc")) | (F.col("line") != F.col("first_line")))
+    similar = described.select("doc", "line", *key).join(_small(materialize(similar, "similar")), ["doc", "line"], "left_semi")
+    decided = copied.join(similar.select(*key).distinct().withColumn("similar", F.lit(True)), key, "full")
+    if decided.count() <= BROADCAST_ROWS:
+        decided = F.broadcast(decided)
+    return (described.select("doc", "line", *key).join(decided, key)
+            .where(F.col("similar").isNotNull() | (F.col("doc") != F.col("first.doc")) | (F.col("line") != F.col("first.line")))
             .select("doc", "line"))
 
 
