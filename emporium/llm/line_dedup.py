@@ -3,10 +3,16 @@
 An exact set-similarity join over all lines.  A line is the set of its words,
 in lower case.  Words are ordered from rare to frequent, so that two lines of
 Jaccard similarity ``s`` must share one of their first few words; only lines
-that do are compared, and only if their lengths, the places of the shared word
-and a parity sketch of both sets leave room for ``s``.  What remains is
+that do are compared, and only if their lengths and a parity sketch of both
+sets leave room for ``s``.  What remains is
 verified on the words themselves.  None of these filters loses a match.
 
+The place of a shared word limits how many more there can be, so the shorter line
+of a pair needs fewer of its first words than the longer one.
+For lines of one length these are so few that either the lines are similar or
+the words they differ in come first.  So the many lines of one template, which
+share all of its frequent words, don't meet unless they are similar.
+
 A line is removed when any earlier line is similar to it.  Lines are ordered
 by document id, then by position.  Lines with equal sets are one line from the
 start, and lines that match the first line of the corpus with the same opening
@@ -37,6 +43,8 @@ SIMILARITY = 0.8
 FREQUENCY_GROUPS = 1 << 16
 #: Broadcast at most this many lines or keys (under 50 bytes each); more are joined by shuffling.
 BROADCAST_ROWS = 500_000
+#: Lines of more words than this have a second sketch.
+LONG_LINE = 80
 #: Lines with the same opening or closing words are compared with the first of them if there are this many.
 FREQUENT_ENDS = 16
 
@@ -110,7 +118,7 @@ def _described(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame
             .select("doc", "line", n.alias("n"), F.xxhash64("tokens").alias("set"), F.hash("tokens").alias("set_check"),
                     sketch(F.col("tokens")).alias("low"),
                     # A second sketch, of half the words, sharpens the comparison of long lines.
-                    F.when(n > 40, sketch(F.filter("tokens", lambda t: t.bitwiseAND(64) != 0))).alias("high"),
+                    F.when(n > LONG_LINE, sketch(F.filter("tokens", lambda t: t.bitwiseAND(64) != 0))).alias("high"),
                     F.slice("tokens", F.lit(1), (n - F.ceil(n * similarity - 1e-9) + 1).cast("int")).alias("rarest"), "ends"))
 
 
@@ -147,6 +155,37 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return pairs.join(lines, ["doc", "line"]).join(firsts, ["first_doc", "first_line"]).where(alike).select("doc", "line").distinct()
 
 
+def _rare_word_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Rows of ``sets`` side by side, as ``a`` and ``b``: b has one of its rarest words among a's, and a could be the shorter one."""
+    # The joined rows are most of what is shuffled: small values stand together, where they compress best.
+    rest = ["low", "row", "n", "settled", "high"]
+    # Similar lines of n and m >= n words share at least 2ns / (1 + s), and one of these is among the shorter line's first.
+    few = (F.col("n") - F.ceil(F.col("n") * 2 * similarity / (1 + similarity) - 1e-9) + 1).cast("int")
+    shorter = sets.select(*rest, F.explode(F.slice("rarest", F.lit(1), few)).alias("word")).select("word", *rest)
+    longer = sets.select(*rest, F.explode("rarest").alias("word")).select("word", *rest)
+    return shorter.alias("a").join(longer.alias("b"), F.col("a.word") == F.col("b.word"))
+
+
+def _sharing_a_rare_word(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of rows (a, b), a's line not the longer one, that may be similar; pairs of settled lines are left out."""
+    a, b = ({c: F.col(f"{side}.{c}") for c in ("row", "n", "settled")} for side in "ab")
+    ordered = (a["n"] < b["n"]) | ((a["n"] == b["n"]) & (a["row"] < b["row"]))
+    return (_rare_word_pairs(sets, similarity)
+            .where(ordered & ~(a["settled"] & b["settled"]) & _may_match(_side("a"), _side("b"), similarity))
+            .select(a["row"].alias("a"), b["row"].alias("b")))
+
+
+def _in_order(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Pairs of rows as places in the corpus, the later line first."""
+    pairs = materialize(pairs.distinct(), "row-pairs")
+    rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    places = materialize(described.select("row", F.struct("doc", "line").alias("place")).join(_small(rows), "row"), "places")
+    a, b = (_small(places).withColumnsRenamed({"row": side, "place": f"at_{side}"}) for side in "ab")
+    later, first = F.greatest("at_a", "at_b"), F.least("at_a", "at_b")
+    return (pairs.join(a, "a").join(b, "b").select(later.alias("later"), first.alias("first"))
+            .selectExpr("later.doc AS doc", "later.line AS line", "first.doc AS first_doc", "first.line AS first_line"))
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(doc, line) of every line that is similar to an earlier one; ``doc`` has the id and a hash of the text, lines are numbered from 0."""
     texts = docs.select(_document(doc_id, text).alias("doc"), F.col(text).cast("string").alias("text"))
@@ -159,7 +198,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copied = materialize(copied.select(*key, "first"), "copied-lines")
     few = copied.count() <= BROADCAST_ROWS
     firsts = copied.select(*key, F.col("first.row").alias("first_row"))
-    sets = described.join(F.broadcast(firsts) if few else firsts, key, "left").where("first_row IS NULL OR row = first_row").drop("row", "first_row")
+    sets = described.join(F.broadcast(firsts) if few else firsts, key, "left").where("first_row IS NULL OR row = first_row").drop("first_row")
     sets = sets if few else materialize(sets, "line-sets")
 
     # Settle lines that match the first line with the same opening or closing words.
@@ -171,17 +210,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     early = _small(heads).alias("x").join(keyed.alias("y"), "key").where(_before(x, y) & _may_match(x, y, similarity)).selectExpr(*_PAIR)
     settled = materialize(_verified(early, texts, similarity), "settled")
 
-    # The others are compared with every earlier line that shares one of the rarest words.
-    marked = sets.join(_small(settled).withColumn("settled", F.lit(1)), ["doc", "line"], "left")
-    words = marked.select("doc", "line", "n", "low", "high", F.coalesce("settled", F.lit(0)).alias("settled"),
-                          F.posexplode("rarest").alias("at", "word"))
-    left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    enough = left >= (F.col("x.n") + F.col("y.n")) * similarity / (1 + similarity) - 1e-9
-    # The earlier line may be settled (1) or not, the later one must not be (2).
-    open_ = F.col("x.settled") + 2 * F.col("y.settled") < 2
-    late = (words.alias("x").join(words.alias("y"), F.col("x.word") == F.col("y.word"))
-            .where(open_ & _before(x, y) & enough & _may_match(x, y, similarity)).selectExpr(*_PAIR))
-    similar = settled.union(_verified(late, texts, similarity))
+    # The others are compared with every line that shares one of the rarest words.
+    marked = sets.join(_small(settled).withColumn("settled", F.lit(True)), ["doc", "line"], "left")
+    marked = marked.select("row", "n", "low", "high", F.col("settled").isNotNull().alias("settled"), "rarest")
+    late = _verified(_in_order(_sharing_a_rare_word(marked, similarity), described), texts, similarity)
+    similar = settled.union(late)
 
     # Back from sets to lines: all lines of a similar set, and all but the first of any other.
     similar = described.select("doc", "line", *key).join(_small(materialize(similar, "similar")), ["doc", "line"], "left_semi")
