@@ -86,13 +86,13 @@ def read_export(spark: SparkSession, paths: str | Sequence[str], spec: TableSpec
 
 
 def export_stream(spark: SparkSession, source: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rows of Parquet export files as a stream, with their order: files as they arrived, rows as they stand.
+    """The rows of Parquet export files as a stream, with the order that :func:`read_parquet_export` gives them.
 
-    ``source`` is a folder or glob; new files are picked up as they arrive, oldest first.
+    ``source`` is a folder or glob; new files are picked up as they arrive,
+    oldest first.  So a later batch can hold rows that come before those of an
+    earlier one.
     """
     reader = spark.readStream.schema(spec.raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    order = F.struct(F.col("_metadata.file_modification_time").alias("part"), F.col("_metadata.file_path").alias("file"),
-                     F.lit(0).cast("long").alias("block"), F.col("_metadata.row_index").alias("row"))
-    return reader.parquet(source).select(*spec.column_names, order.alias(ORDER))
+    return _with_order(reader.parquet(source), spec, 0, F.lit(0).cast("long"), F.col("_metadata.row_index")).drop(SOURCE_FILE)

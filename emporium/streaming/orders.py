@@ -6,7 +6,10 @@ files per micro-batch) and handled in ``foreachBatch``:
 1. convert the rows as the batch load does, keep the first row per order id in
    file order, and drop ids already stored by earlier batches (stored keys win);
 2. store those new rows as the batch's own slice of staging,
-   ``<root>/stg_orders/batch=<id>``;
+   ``<root>/stg_orders/batch=<id>``.  Files can arrive against the order of
+   their names.  An order that then turns out to stand earlier in the export
+   than the stored row replaces it; the old row is noted in
+   ``<root>/replaced_orders/batch=<id>`` and taken out of the reports;
 3. turn the new orders into order-fact rows (totals come from the static item
    and payment staging, state from the customer dimension) and store their
    partial aggregates per report group in ``<root>/<report>/batch=<id>``.
@@ -43,20 +46,18 @@ from emporium.operators.storage import is_complete, listed, materialize
 from emporium.plans.reports import is_live
 from emporium.plans.staging import clean_orders, typed
 from emporium.plans.warehouse import Warehouse
-from emporium.sources.exports import export_stream
+from emporium.sources.exports import ORDER, export_stream
 
 BATCH = "batch"
 THROUGH = "through"
 COMPACTED = "_compacted"
+REPLACED = "replaced_orders"
 MONTHLY_KEYS = ["year", "month", "month_name"]
 DELIVERY_KEYS = ["state", "year", "month"]
 
 
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order export rows as a stream, in the order in which their files arrived.
-
-    The order within a batch is the order across batches, so how files are
-    divided into batches does not decide which row of an id comes first.
+    """Order export rows as a stream, with the file order of the batch load.
 
     ``source`` is a folder (or glob) of Parquet export files; new files are
     picked up as they arrive, oldest first.
@@ -123,9 +124,17 @@ class OrderStreamStore:
         summed = covered.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
         summed.write.mode("overwrite").parquet(f"{self.path(name + COMPACTED)}/{THROUGH}={through_batch}")
 
+    def orders(self, before: int | None = None) -> DataFrame | None:
+        """The valid row of every order, with its place in the export and its batch."""
+        rows, replaced = self.slices("stg_orders", before), self.slices(REPLACED, before)
+        if rows is None or replaced is None:
+            return rows
+        gone = replaced.select(F.col("order_id").alias("_id"), F.col(BATCH).alias("_by"))
+        return rows.join(gone, F.col("order_id").eqNullSafe(F.col("_id")) & (F.col(BATCH) < F.col("_by")), "left_anti")
+
     def staging(self) -> DataFrame:
-        """The streamed ``stg_orders``: every batch's new rows."""
-        rows = self.slices("stg_orders")
+        """The streamed ``stg_orders``: the rows that a batch load of the same files would have."""
+        rows = self.orders()
         if rows is None:
             return self.spark.createDataFrame([], S.ORDERS.staging_schema)
         return rows.select(*S.ORDERS.column_names)
@@ -155,6 +164,11 @@ def _delivery_partials(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         F.sum("is_late_delivery").cast("long").alias("late"))
 
 
+def _taken_out(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Partials that cancel the given ones when summed."""
+    return partials.select(*keys, *[(-F.col(c)).alias(c) for c in partials.columns if c not in keys])
+
+
 class OrderStreamJob:
     """Incremental load of streamed orders into staging, with the two order reports."""
 
@@ -209,17 +223,30 @@ class OrderStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stage the batch's new order ids and store its report partials."""
-        firsts = first_per_key(typed(batch, S.ORDERS), ["order_id"]).select(*S.ORDERS.column_names)
-        earlier = self.store.slices("stg_orders", before=batch_id)
+        firsts = first_per_key(typed(batch, S.ORDERS), ["order_id"], keep_order=True).select(*S.ORDERS.column_names, ORDER)
+        earlier = self.store.orders(before=batch_id)
+        replaced = None
         if earlier is not None:
-            known = earlier.select("order_id").join(firsts.select("order_id"), "order_id", "left_semi")
-            firsts = firsts.join(known, "order_id", "left_anti")
+            firsts = materialize(firsts, "batch-orders")
+            places = firsts.select(F.col("order_id").alias("_id"), F.col(ORDER).alias("_place"))
+            same_id = F.col("order_id").eqNullSafe(F.col("_id"))
+            known = materialize(earlier.drop(BATCH).join(places, same_id), "known-orders")
+            stays = known.where(F.col(ORDER) <= F.col("_place")).select("_id")
+            replaced = known.where(F.col(ORDER) > F.col("_place")).select(*S.ORDERS.column_names)
+            firsts = firsts.join(stays, same_id, "left_anti")
         self.store.write_slice(firsts, "stg_orders", batch_id)
-        new_orders = self.store.slices("stg_orders").where(F.col(BATCH) == batch_id).drop(BATCH)
-        facts = self.order_facts(new_orders)
+        if replaced is not None and not replaced.isEmpty():
+            self.store.write_slice(replaced, REPLACED, batch_id)
+        else:
+            replaced = None
+        new_orders = self.store.slices("stg_orders").where(F.col(BATCH) == batch_id).select(*S.ORDERS.column_names)
         calendar = self._static()["calendar"]
-        self.store.write_slice(_monthly_partials(facts, calendar), "monthly_revenue", batch_id)
-        self.store.write_slice(_delivery_partials(facts, calendar), "delivery_performance", batch_id)
+        for name, keys, partials in (("monthly_revenue", MONTHLY_KEYS, _monthly_partials),
+                                     ("delivery_performance", DELIVERY_KEYS, _delivery_partials)):
+            found = partials(self.order_facts(new_orders), calendar)
+            if replaced is not None:
+                found = found.unionByName(_taken_out(partials(self.order_facts(replaced), calendar), keys))
+            self.store.write_slice(found, name, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -254,7 +281,7 @@ class OrderStreamJob:
         sums = parts.groupBy(*MONTHLY_KEYS).agg(
             F.sum("orders").alias("orders"), F.sum("amount").alias("amount"), F.sum("freight").alias("freight"),
             F.sum("payment").alias("payment"), F.sum("payment_n").alias("payment_n"), F.sum("items").alias("items"))
-        return sums.select(
+        return sums.where("orders > 0").select(
             "year", "month", "month_name", F.col("orders").cast("long").alias("total_orders"),
             F.col("amount").cast("decimal(22,2)").alias("gross_revenue"),
             F.col("freight").cast("decimal(22,2)").alias("total_freight_revenue"),
@@ -270,7 +297,7 @@ class OrderStreamJob:
             parts = _delivery_partials(self.order_facts(self.store.staging()), self._static()["calendar"])
         sums = parts.groupBy(*DELIVERY_KEYS).agg(
             *[F.sum(c).alias(c) for c in ("orders", "actual_sum", "actual_n", "estimated_sum", "estimated_n", "late")])
-        return sums.select(
+        return sums.where("orders > 0").select(
             "state", "year", "month", F.col("orders").cast("long").alias("total_orders"),
             exact_ratio(F.col("actual_sum"), F.col("actual_n"), 1).cast("decimal(22,1)").alias("avg_delivery_days"),
             exact_ratio(F.col("estimated_sum"), F.col("estimated_n"), 1).cast("decimal(22,1)")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from emporium.plans import reports
 from emporium.plans.staging import load
 from emporium.plans.warehouse import Warehouse
 from emporium.session import fresh_folder
+from emporium.sources.exports import read_parquet_export
 from emporium.streaming.orders import OrderStreamJob, OrderStreamStore, order_stream
 
 
@@ -50,7 +53,6 @@ def test_restart_resumes_after_last_batch(spark, setting):
     checkpoint = f"{root}/_checkpoint"
     store = OrderStreamStore(spark, root)
     # First run sees only the first two deliveries; the restart sees all four.
-    import os
     import shutil
     arrivals = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
     for p in parts[:2]:
@@ -70,6 +72,26 @@ def test_restart_resumes_after_last_batch(spark, setting):
     assert sorted(job.delivery_performance().collect()) == sorted(wh.view("vw_delivery_performance").collect())
 
 
+def test_files_that_arrive_against_their_names_load_as_in_a_batch(spark, setting, tables_root):
+    wh, _ = setting
+    folder = tempfile.mkdtemp(prefix="against-names-", dir="/tmp")
+    # The whole export comes first by name and last by time; before it, its orders came with other states and months.
+    raw = spark.read.schema(S.ORDERS.raw_schema).parquet(f"{tables_root}/odd/raw_orders.parquet")
+    changed = raw.withColumns({"order_status": F.lit("shipped"), "order_purchase_timestamp": F.lit("2018-03-05 10:00:00")})
+    for name, rows, time in [("c", changed, 1_600_000_000), ("b", changed.limit(50), 1_600_000_100), ("a", raw, 1_600_000_200)]:
+        rows.coalesce(1).write.parquet(f"{folder}/{name}")
+        for file in Path(folder, name).glob("*.parquet"):
+            os.utime(file, (time, time))
+    store = OrderStreamStore(spark, fresh_folder(spark, "order-stream-names"))
+    job = OrderStreamJob(wh, store)
+    _run(job, spark, f"{folder}/*", f"{store.root}/_checkpoint")
+    assert store.slices("replaced_orders").count() > 0
+    loaded = load(read_parquet_export(spark, f"{folder}/*", S.ORDERS), S.ORDERS)
+    assert sorted(store.staging().collect(), key=str) == sorted(loaded.collect(), key=str)
+    assert sorted(job.monthly_revenue().collect()) == sorted(wh.view("vw_monthly_revenue").collect())
+    assert sorted(job.delivery_performance().collect()) == sorted(wh.view("vw_delivery_performance").collect())
+
+
 def test_replayed_batch_is_not_counted_twice(spark, setting):
     wh, parts = setting
     store = OrderStreamStore(spark, fresh_folder(spark, "order-stream-replay"))
