@@ -34,7 +34,7 @@ from emporium import schemas as S
 from emporium.functions.scalars import ci_ai
 from emporium.operators.dedup import first_per_key, last_per_key, not_stored
 from emporium.operators.keys import with_positions
-from emporium.operators.storage import is_complete, listed, materialize, release
+from emporium.operators.storage import is_complete, listed, materialize, write_table
 from emporium.plans import dimensions, facts
 from emporium.plans.dimensions import DEFAULT_CALENDAR
 from emporium.plans.staging import cleaned, typed
@@ -75,8 +75,7 @@ class RefreshedWarehouse(Warehouse):
         return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*folders)
 
     def _write_slice(self, df: DataFrame, name: str, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/{BATCH}={batch}")
-        release(df)
+        write_table(df, f"{self.root}/{name}/{BATCH}={batch}")
 
     def exists(self, name: str) -> bool:
         return bool(self._batches(name))
@@ -123,8 +122,11 @@ class RefreshedWarehouse(Warehouse):
         name = spec.staging_name
         rows = typed(batch, spec)
         if spec.key:
-            rows = materialize(first_per_key(rows, spec.key), f"batch-{name}")
-            rows = not_stored(rows, self._slices(name, [b for b in self._batches(name) if b < batch_id]), spec.key)
+            rows = first_per_key(rows, spec.key)
+            stored = self._slices(name, [b for b in self._batches(name) if b < batch_id])
+            # Written first, so that Spark knows how few rows a later batch has; the first one has nothing to meet.
+            if not stored.isEmpty():
+                rows = not_stored(materialize(rows, f"batch-{name}"), stored, spec.key)
         self._write_slice(rows.select(*spec.column_names), name, batch_id)
 
     def _arrivals(self, name: str) -> DataFrame:
@@ -194,10 +196,12 @@ class RefreshedWarehouse(Warehouse):
             write("dim_geography", dimensions.geography_of(self._slices(SPELLINGS, [b for b in self._batches(SPELLINGS) if b <= number])))
 
         def items() -> None:
-            old = rows["stg_order_items"].where(~is_new["stg_order_items"])
-            late = (having(old, F.col("product_id"), keys(new["stg_products"].select("product_id")))
-                    .unionByName(having(old, F.col("seller_id"), keys(new["stg_sellers"].select("seller_id")))))
-            touched = placed("stg_order_items", new["stg_order_items"]).unionByName(placed_again("stg_order_items", late, ["order_id", "order_item_id"]))
+            earlier = placed("stg_order_items", rows["stg_order_items"].where(~is_new["stg_order_items"]))
+            for column, source in (("product_id", "stg_products"), ("seller_id", "stg_sellers")):
+                late = keys(new[source].select(column)).toDF(f"_{column}")
+                earlier = earlier.join(late, F.col(column) == F.col(f"_{column}"), "left")
+            late = earlier.where("_product_id IS NOT NULL OR _seller_id IS NOT NULL").drop("_product_id", "_seller_id")
+            touched = placed("stg_order_items", new["stg_order_items"]).unionByName(late)
             write("fact_order_items", facts.fact_order_items(touched, self.table("dim_products"), self.table("dim_sellers"), self._arrivals("stg_order_items")))
 
         def orders() -> None:
