@@ -86,3 +86,16 @@ def test_surrogate_key_check_shuffles_bitmaps(wh):
     orders = wh.table("fact_orders").select("order_key")
     repeated = orders.union(orders.where("order_key <= 7")).union(orders.where("order_key <= 3").selectExpr("null"))
     assert tuple(surrogate_key_violations(repeated, "order_key").first()) == (7 + 2, 3)
+
+
+def test_order_fact_shuffles_no_timestamps(spark, wh):
+    from emporium.plans import facts
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(facts.fact_orders(wh.clean("stg_orders"), wh.table("dim_customers"), wh.staging("stg_order_items"),
+                                       wh.staging("stg_order_payments")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    top = plan[:plan.index("Exchange")]
+    assert "order_purchase_timestamp" not in top and "customer_id" not in top
