@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.dataset as ds
 
 from emporium import schemas as S
+from emporium.operators.dedup import with_new_keys
 from emporium.plans.warehouse import Warehouse
 from emporium.streaming import refresh
 from emporium.streaming.refresh import RefreshedWarehouse
@@ -14,6 +15,13 @@ from tests.builders import write_exports
 SELLERS = [(f"s{i}", "01001", "x", "SP") for i in (1, 2, 2)]
 
 
+def test_only_rows_with_new_keys_are_appended(spark):
+    stored = spark.createDataFrame([("a", 1), (None, 1)], "k string, n int")
+    batch = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), (None, 1, "x"), (None, 2, "y"), (None, 2, "z"), ("b", None, "x")], "k string, n int, v string")
+    found = with_new_keys(stored, batch, ["k", "n"]).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [("a", 2, "x"), (None, 2, "y"), (None, 2, "z"), ("b", None, "x")]))
+
+
 def test_stored_tables_are_compressed_with_zstandard(spark):
     wh = Warehouse.fresh(spark, write_exports(spark, {"raw_sellers": SELLERS}))
     wh.staging("stg_sellers")

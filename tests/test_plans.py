@@ -88,6 +88,16 @@ def test_surrogate_key_check_shuffles_bitmaps(wh):
     assert tuple(surrogate_key_violations(repeated, "order_key").first()) == (7 + 2, 3)
 
 
+def test_load_shuffles_whole_rows_once(wh):
+    from emporium import schemas as S
+    from emporium.operators.dedup import first_in_key_order
+    from emporium.plans.staging import typed
+
+    loaded = first_in_key_order(typed(wh.raw(S.ORDER_ITEMS), S.ORDER_ITEMS), S.ORDER_ITEMS.key)
+    plan = _plan(loaded)
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+
+
 def test_order_fact_shuffles_no_timestamps(spark, wh):
     from emporium.plans import facts
 
