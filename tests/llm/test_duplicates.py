@@ -114,6 +114,18 @@ def test_lines_of_one_template_do_not_meet_by_its_words(spark):
     assert line_dedup.repeated_lines(docs, "doc").count() == 0
 
 
+def test_near_copies_of_a_line_do_not_all_meet(spark, monkeypatch):
+    draw = random.Random(4)
+    lines = [" ".join(f"{'y' if draw.random() < 0.1 else 'x'}{k}" for k in range(40)) for _ in range(500)]
+    sets = [set(line.split()) for line in lines]
+    expected = [i for i, a in enumerate(sets) if any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:i])]
+    compared, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert sorted(r.doc.id for r in line_dedup.repeated_lines(docs).collect()) == expected
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_repeated_lines(corpus, docs):
     earlier, expected = [], {}
     for i, text in corpus:
