@@ -189,3 +189,39 @@ def test_a_second_passage_is_found_beside_one_shared_with_the_first_document(spa
     found = {(r.doc, r.start, r.end, r.first_doc, r.first_start, r.first_end) for r in shared_passages.shared_passages(docs).collect()}
     assert (3, 80, 130, 2, 170, 220) in found
     assert {(doc, first) for doc, _, _, first, _, _ in found} == {(2, 1), (3, 2)}
+
+
+@pytest.mark.parametrize("few", [1, 32])
+def test_near_passages_are_found_in_groups_whose_first_document_has_another_one(spark, monkeypatch, few):
+    monkeypatch.setattr(shared_passages, "FEW_DOCUMENTS", few)
+    draw = random.Random(11)
+
+    def prose(n: int) -> list[str]:
+        return [f"w{draw.randrange(10 ** 6)}" for _ in range(n)]
+
+    texts, expected = [], set()
+    for group in range(60):
+        passage, (one, other) = prose(50), draw.sample(range(50), 2)
+        for k, changed in enumerate([one, None, other]):
+            words = [w if i != changed else "changed" for i, w in enumerate(passage)]
+            texts.append((3 * group + k, " ".join([*prose(30), *words, *prose(30)])))
+        expected |= {(3 * group + 1, 3 * group), (3 * group + 2, 3 * group + 1)}
+    found = shared_passages.shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    links = {(r.doc, r.first_doc) for r in found}
+    # Of many documents, two may be linked through the first one that has the passage.
+    through_first = {(a, b) for a, first in links for b in range(first + 1, a) if (b, first) in links} if few == 1 else set()
+    assert expected <= links | through_first
+
+
+def test_a_passage_is_found_after_text_that_the_other_document_has_in_pieces(spark):
+    draw = random.Random(12)
+
+    def prose(n: int) -> list[str]:
+        return [f"w{draw.randrange(10 ** 6)}" for _ in range(n)]
+
+    passage, before = prose(60), prose(50)
+    pieces = [w for k in range(0, 46) for w in [*before[k:k + 5], *prose(3)]]
+    texts = [(1, [*pieces, *passage]), (2, [*before, *passage, *prose(20)])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    (found,) = shared_passages.shared_passages(docs).collect()
+    assert (found.doc, found.start, found.end, found.first_doc, found.first_start, found.first_end) == (2, 50, 110, 1, len(pieces), len(pieces) + 60)
