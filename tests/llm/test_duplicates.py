@@ -114,6 +114,16 @@ def test_lines_of_one_template_do_not_meet_by_its_words(spark):
     assert line_dedup.repeated_lines(docs, "doc").count() == 0
 
 
+def test_lines_are_described_by_built_in_expressions(spark):
+    lines = ["One  two\tthree\r", " one two\x0bTHREE ", "\t\r", "four"]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None)], "doc long, text string")
+    described = line_dedup._described(line_dedup._lines(docs), line_dedup._rarity(docs, "text"), 0.8)
+    plan = described._jdf.queryExecution().toString()
+    assert "InArrow" not in plan and "Python" not in plan and "InPandas" not in plan
+    found = {r.line: r for r in described.collect()}
+    assert {i: r.n for i, r in found.items()} == {0: 3, 1: 3, 3: 1} and found[0].set == found[1].set != found[3].set
+
+
 def test_near_copies_of_a_line_do_not_all_meet(spark, monkeypatch):
     draw = random.Random(4)
     lines = [" ".join(f"{'y' if draw.random() < 0.1 else 'x'}{k}" for k in range(40)) for _ in range(500)]
